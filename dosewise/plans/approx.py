@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_patients_per_type(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate distinct patients dosed with each known vaccine type."""
-    return facts.typed_doses(t).groupBy("type_id").agg(
+    return facts.typed_doses(t, distinct=False).groupBy("type_id").agg(
         F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate")
     )
 
@@ -33,11 +33,11 @@ def approx_symptom_frequency(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
     reported the symptom on or after their first dose of the type. Only the counts are
     sketched.
     """
-    firsts = facts.listed_type_doses(t).groupBy("type_id", "patient_id").agg(F.min("session_date").alias("first_dose"))
-    dx = facts.listed_diagnoses(t).select("patient_id", "symptom", "diagnosed_on")
+    firsts = facts.listed_type_doses(t, distinct=False).groupBy("type_id", "patient_id").agg(F.min("session_date").alias("first_dose"))
+    dx = facts.listed_diagnoses(t, distinct=False).select("patient_id", "symptom", "diagnosed_on")
     hits = dx.join(firsts, "patient_id").where(F.col("diagnosed_on") >= F.col("first_dose"))
     reports = hits.groupBy("type_id", "symptom").agg(F.approx_count_distinct("patient_id", rsd).alias("reports"))
-    totals = facts.listed_type_doses(t).groupBy("type_id").agg(
+    totals = facts.listed_type_doses(t, distinct=False).groupBy("type_id").agg(
         F.approx_count_distinct("patient_id", rsd).alias("patients")
     )
     out = reports.join(totals, "type_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dosewise.catalog import Tables
 from dosewise.functions import AGE_GROUPS, age_group, age_in_years, count_non_null, date_label, ratio
-from dosewise.operators import ordered_pairs, running_count, running_total, share_of_group, top_k_per_group
+from dosewise.operators import running_count, running_total, share_of_group, top_k_per_group
 from dosewise.plans import facts
 
 AS_OF = "2021-06-01"
@@ -31,25 +31,39 @@ def dose_pairs(t: Tables) -> DataFrame:
     """Each patient's doses side by side as ordered pairs of dates with their types.
 
     Every pair of a patient's dose dates with date1 < date2; a patient whose doses share
-    one date gets each dose alone; a patient without doses gets one all-null row. Doses
-    are first reduced to distinct (patient, date, type), so repeated or same-day rows do
-    not multiply the pairs.
+    one date gets each dose alone; a patient without doses gets one all-null row.
+
+    Doses are reduced to each patient's set of distinct (date, type) events with a
+    map-side ``collect_set``; the set is bounded by campaign days x vaccine types however
+    many rows repeat, and the pairs are generated from it without a self-join.
     """
-    people = t.patient.select("patient_id").distinct()
-    typed = _typed_attendance(t).join(people, "patient_id", "left_semi")
-    events = typed.select("patient_id", F.col("session_date").alias("date"), F.col("type_id").alias("type")).distinct()
-    pairs = ordered_pairs(events, "patient_id", "date", ["type"])
-    one_day = events.groupBy("patient_id").agg(F.count_distinct("date").alias("_days")).where(F.col("_days") == 1)
-    singles = events.join(one_day, "patient_id", "left_semi").select(
-        "patient_id", F.col("date").alias("date1"), F.col("type").alias("type1"),
-        F.lit(None).cast("date").alias("date2"), F.lit(None).cast("string").alias("type2"),
+    sess = facts.sessions(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
+    typed = t.attendance.select(*facts.SESSION_KEY, "patient_id").join(
+        sess.select(*facts.SESSION_KEY, "type_id"), facts.SESSION_KEY, "left"
     )
-    never = people.join(events, "patient_id", "left_anti").select(
-        "patient_id", F.lit(None).cast("date").alias("date1"), F.lit(None).cast("string").alias("type1"),
-        F.lit(None).cast("date").alias("date2"), F.lit(None).cast("string").alias("type2"),
+    events = typed.groupBy("patient_id").agg(
+        F.collect_set(F.struct(F.col("session_date").alias("date"), F.col("type_id").alias("type"))).alias("ev")
+    )
+    pair_type = "struct<date1:date,type1:string,date2:date,type2:string>"
+
+    def pair(x, y):
+        return F.struct(x["date"].alias("date1"), x["type"].alias("type1"), y["date"].alias("date2"), y["type"].alias("type2"))
+
+    none = F.lit(None).cast("struct<date:date,type:string>")
+    pairs = F.flatten(F.transform("ev", lambda x: F.transform(F.filter("ev", lambda y: y["date"] > x["date"]), lambda y: pair(x, y))))
+    singles = F.transform("ev", lambda x: pair(x, none))
+    one_day = F.size(F.array_distinct(F.transform("ev", lambda x: x["date"]))) == 1
+    rows = (
+        F.when(F.col("ev").isNull(), F.array(F.lit(None).cast(pair_type)))
+        .when(one_day, singles)
+        .otherwise(pairs)
+    )
+    people = t.patient.select("patient_id").distinct()
+    out = people.join(events, "patient_id", "left").select("patient_id", F.explode(rows).alias("p"))
+    return out.select(
+        "patient_id", F.col("p.date1").alias("date1"), F.col("p.type1").alias("type1"),
+        F.col("p.date2").alias("date2"), F.col("p.type2").alias("type2"),
     )
-    cols = ["patient_id", "date1", "type1", "date2", "type2"]
-    return pairs.select(*cols).unionByName(singles).unionByName(never)
 
 
 def patient_dose_counts(t: Tables, as_of: dt.date | str = AS_OF) -> DataFrame:
@@ -97,7 +111,7 @@ def first_two_doses(t: Tables) -> DataFrame:
     from a per-patient top-2, which Spark limits inside each map task before shuffling.
     """
     people = t.patient.select("patient_id").distinct()
-    per_day = facts.attendance_rows(t).join(people, "patient_id", "left_semi").groupBy(
+    per_day = t.attendance.join(people, "patient_id", "left_semi").groupBy(
         "patient_id", "session_date"
     ).agg(F.min("station").alias("station"))
     top2 = top_k_per_group(per_day, ["patient_id"], [F.col("session_date")], 2, "n")
@@ -183,7 +197,7 @@ def _complete(t: Tables, n: DataFrame) -> DataFrame:
 
 def mixed_type_patients(t: Tables) -> DataFrame:
     """Patients whose doses came from two or more vaccine types, with the sorted type list."""
-    pt = facts.typed_doses(t).select("patient_id", "type_id").distinct()
+    pt = facts.typed_doses(t, distinct=False).select("patient_id", "type_id").distinct()
     agg = pt.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("types"), F.array_sort(F.collect_list("type_id")).alias("type_list")
     )

@@ -26,9 +26,14 @@ def attendance_rows(t: Tables) -> DataFrame:
     return t.attendance.select("session_date", "station", "patient_id").distinct()
 
 
-def doses(t: Tables) -> DataFrame:
-    """Doses with the batch their session used: session_date, station, patient_id, batch_id."""
-    return attendance_rows(t).join(sessions(t), SESSION_KEY, "inner")
+def doses(t: Tables, distinct: bool = True) -> DataFrame:
+    """Doses with the batch their session used: session_date, station, patient_id, batch_id.
+
+    ``distinct=False`` keeps repeated attendance rows; callers that only take a minimum,
+    maximum or existence per key pass it to skip a high-cardinality aggregation.
+    """
+    rows = attendance_rows(t) if distinct else t.attendance.select("session_date", "station", "patient_id")
+    return rows.join(sessions(t), SESSION_KEY, "inner")
 
 
 def batch_types(t: Tables) -> DataFrame:
@@ -50,14 +55,14 @@ def dose_facts(t: Tables) -> DataFrame:
     )
 
 
-def typed_doses(t: Tables) -> DataFrame:
+def typed_doses(t: Tables, distinct: bool = True) -> DataFrame:
     """Doses whose batch is known: session_date, station, patient_id, batch_id, type_id."""
-    return doses(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "inner")
+    return doses(t, distinct).join(t.batch.select("batch_id", "type_id"), "batch_id", "inner")
 
 
-def listed_type_doses(t: Tables) -> DataFrame:
+def listed_type_doses(t: Tables, distinct: bool = True) -> DataFrame:
     """Doses whose type is listed in vaccine_type."""
-    return typed_doses(t).join(t.vaccine_type.select("type_id").distinct(), "type_id", "left_semi")
+    return typed_doses(t, distinct).join(t.vaccine_type.select("type_id").distinct(), "type_id", "left_semi")
 
 
 def valid_diagnoses(t: Tables, distinct: bool = True) -> DataFrame:
@@ -73,15 +78,15 @@ def valid_diagnoses(t: Tables, distinct: bool = True) -> DataFrame:
     return valid.distinct() if distinct else valid
 
 
-def listed_diagnoses(t: Tables) -> DataFrame:
-    """Valid, distinct diagnoses whose symptom is listed in symptom, with its criticality."""
-    return valid_diagnoses(t).join(t.symptom.select("symptom", "criticality").distinct(), "symptom", "inner")
+def listed_diagnoses(t: Tables, distinct: bool = True) -> DataFrame:
+    """Valid diagnoses whose symptom is listed in symptom, with its criticality."""
+    return valid_diagnoses(t, distinct).join(t.symptom.select("symptom", "criticality").distinct(), "symptom", "inner")
 
 
-def critical_diagnoses(t: Tables) -> DataFrame:
-    """Valid, distinct diagnoses of a criticality-1 symptom."""
+def critical_diagnoses(t: Tables, distinct: bool = True) -> DataFrame:
+    """Valid diagnoses of a criticality-1 symptom."""
     critical = t.symptom.where(F.col("criticality") == 1).select("symptom").distinct()
-    return valid_diagnoses(t).join(critical, "symptom", "left_semi")
+    return valid_diagnoses(t, distinct).join(critical, "symptom", "left_semi")
 
 
 # Reference SQL (DuckDB) for the dose facts, as used by the tests.

@@ -27,13 +27,13 @@ BAND_TYPES: tuple[str, ...] = ("V01", "V02", "V03")
 
 def _first_dose_per_type(t: Tables, extra: Sequence[str] = ()) -> DataFrame:
     """(type_id, patient_id, *extra) -> first_dose, over doses of types listed in vaccine_type."""
-    d = facts.listed_type_doses(t)
+    d = facts.listed_type_doses(t, distinct=False)
     return d.groupBy("type_id", "patient_id", *extra).agg(F.min("session_date").alias("first_dose"))
 
 
 def _last_report(t: Tables) -> DataFrame:
     """(patient_id, symptom) -> last_report, over valid diagnoses of listed symptoms."""
-    return facts.listed_diagnoses(t).groupBy("patient_id", "symptom").agg(F.max("diagnosed_on").alias("last_report"))
+    return facts.listed_diagnoses(t, distinct=False).groupBy("patient_id", "symptom").agg(F.max("diagnosed_on").alias("last_report"))
 
 
 def _frequency(firsts: DataFrame, reports: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -97,7 +97,7 @@ def top_symptoms_by_gender(t: Tables, k: int = 3, genders: Sequence[str] = ("F",
 
 def critical_case_doses(t: Tables, after: dt.date | str = "2021-05-10") -> DataFrame:
     """Every dose (with a known batch) of patients with a critical diagnosis after ``after``."""
-    cases = facts.critical_diagnoses(t).where(F.col("diagnosed_on") > as_date(after)).select("patient_id").distinct()
+    cases = facts.critical_diagnoses(t, distinct=False).where(F.col("diagnosed_on") > as_date(after)).select("patient_id").distinct()
     return facts.typed_doses(t).join(cases, "patient_id", "left_semi").select(
         "patient_id", "batch_id", "type_id", "session_date", "station"
     )
@@ -105,9 +105,9 @@ def critical_case_doses(t: Tables, after: dt.date | str = "2021-05-10") -> DataF
 
 def critical_cases_by_station(t: Tables) -> DataFrame:
     """Per (station, type), patients dosed there who later had a critical diagnosis."""
-    d = facts.doses(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
+    d = facts.doses(t, distinct=False).join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
     firsts = d.groupBy("station", "type_id", "patient_id").agg(F.min("session_date").alias("first_dose"))
-    last = facts.critical_diagnoses(t).groupBy("patient_id").agg(F.max("diagnosed_on").alias("last_report"))
+    last = facts.critical_diagnoses(t, distinct=False).groupBy("patient_id").agg(F.max("diagnosed_on").alias("last_report"))
     hits = firsts.join(last, "patient_id", "inner").where(F.col("last_report") >= F.col("first_dose"))
     return hits.groupBy("station", "type_id").agg(F.count(F.lit(1)).alias("patients"))
 
@@ -118,7 +118,7 @@ def symptom_onset_days(t: Tables) -> DataFrame:
     The latest dose on or before each diagnosis is found with a sorted as-of pass per
     patient, then matched to the types given that day; no dose-diagnosis pairs are formed.
     """
-    typed = facts.typed_doses(t).select("patient_id", "session_date", "type_id").distinct()
+    typed = facts.typed_doses(t, distinct=False).select("patient_id", "session_date", "type_id").distinct()
     dates = typed.select("patient_id", "session_date").distinct()
     dx = facts.listed_diagnoses(t).select("patient_id", "symptom", "diagnosed_on")
     anchored = as_of_latest(dates, dx, "patient_id", "session_date", "diagnosed_on", "anchor")
