@@ -296,3 +296,10 @@ def approx_symptom_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_utilization_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_utilization_quantiles(_t(spark, root))
+
+
+# Loading
+def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.plans import loading
+
+    return loading.load_tables(_t(spark, root), new_run_dir(spark, "load"))
