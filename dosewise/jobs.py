@@ -303,3 +303,74 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     from dosewise.plans import loading
 
     return loading.load_tables(_t(spark, root), new_run_dir(spark, "load"))
+
+
+# Streaming: each job streams one table's files through its report and returns the
+# result once every file present at start has been processed.
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = new_run_dir(spark, f"stream-{name}")
+    return f"{run}/sink", f"{run}/checkpoint"
+
+
+def stream_daily_doses(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.streaming import jobs as s
+
+    sink, ck = _stream_dirs(spark, "daily-doses")
+    s.run_changelog(s.daily_dose_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance")), sink, ck)
+    return s.daily_doses(spark, sink)
+
+
+def stream_cumulative_vaccinated(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.streaming import jobs as s
+
+    sink, ck = _stream_dirs(spark, "cumulative-vaccinated")
+    s.run_changelog(s.first_dose_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance")), sink, ck)
+    return s.cumulative_vaccinated(spark, sink)
+
+
+def stream_batch_location(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.streaming import jobs as s
+
+    sink, ck = _stream_dirs(spark, "batch-location")
+    s.run_changelog(s.batch_location_updates(s.read_stream(spark, f"{root}/transport.parquet", "transport")), sink, ck)
+    return s.batch_locations(spark, sink)
+
+
+def stream_stock_balance(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.streaming import jobs as s
+
+    t = _t(spark, root)
+    sink, ck = _stream_dirs(spark, "stock-balance")
+    s.run_changelog(s.stock_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance"), t), sink, ck)
+    return s.stock_by_station(spark, sink, t)
+
+
+def stream_symptom_frequency(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.streaming import jobs as s
+
+    t = _t(spark, root)
+    sink, ck = _stream_dirs(spark, "symptom-frequency")
+    s.run_changelog(s.symptom_report_updates(s.read_stream(spark, f"{root}/diagnosis.parquet", "diagnosis"), t), sink, ck)
+    return s.symptom_frequency(spark, sink, t)
+
+
+def stream_critical_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.streaming import jobs as s
+
+    t = _t(spark, root)
+    sink, ck = _stream_dirs(spark, "critical-alerts")
+    s.run_files(s.critical_alerts(s.read_stream(spark, f"{root}/diagnosis.parquet", "diagnosis"), t), sink, ck)
+    return spark.read.parquet(sink).select(*s.ALERT_COLS)
+
+
+def stream_attendance_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.streaming import jobs as s
+
+    t = _t(spark, root)
+    run = new_run_dir(spark, "stream-attendance-quarantine")
+    source = f"{root}/attendance.parquet"
+    valid = s.attendance_status(s.read_stream(spark, source, "attendance"), t)
+    s.run_files(valid.where(F.col("status") == "valid"), f"{run}/clean", f"{run}/checkpoint-clean")
+    rejected = s.attendance_status(s.read_stream(spark, source, "attendance"), t)
+    s.run_files(rejected.where(F.col("status") != "valid"), f"{run}/quarantine", f"{run}/checkpoint-quarantine")
+    return spark.read.parquet(f"{run}/clean").unionByName(spark.read.parquet(f"{run}/quarantine"))
