@@ -374,3 +374,17 @@ def stream_attendance_quarantine(spark: SparkSession, root: str) -> DataFrame:
     rejected = s.attendance_status(s.read_stream(spark, source, "attendance"), t)
     s.run_files(rejected.where(F.col("status") != "valid"), f"{run}/quarantine", f"{run}/checkpoint-quarantine")
     return spark.read.parquet(f"{run}/clean").unionByName(spark.read.parquet(f"{run}/quarantine"))
+
+
+# The registry's scripts
+def sample_queries_run(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.plans import script
+
+    return script.run_sql_script(_t(spark, root))
+
+
+def analysis_script_run(spark: SparkSession, root: str) -> DataFrame:
+    from dosewise.plans import script
+
+    t = _t(spark, root)
+    return script.run_analysis_script(t, new_run_dir(spark, "analysis-script"), traced_worker(t))
