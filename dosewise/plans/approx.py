@@ -12,34 +12,43 @@ from dosewise.functions import ratio
 from dosewise.plans import facts
 from dosewise.plans.logistics import session_utilization
 
-# Relative standard deviation asked of the HyperLogLog++ sketches (well inside 5%).
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the HyperLogLog++ sketches: 2^16 registers per
+# group, so even a handful of distinct patients rarely share a register.
+DISTINCT_RSD = 0.005
 QUANTILES: tuple[float, ...] = (0.5, 0.9, 0.99)
 # Relative rank error allowed for the quantile sketch.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct_patients(rsd: float) -> F.Column:
+    """HyperLogLog++ estimate of distinct patients, sketched over a 64-bit fingerprint of
+    the id (fixed-width input, hashed again by the sketch)."""
+    return F.approx_count_distinct(F.xxhash64("patient_id"), rsd)
+
+
 def approx_patients_per_type(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate distinct patients dosed with each known vaccine type."""
     return facts.typed_doses(t, distinct=False).groupBy("type_id").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate")
+        _distinct_patients(rsd).cast("double").alias("patients_estimate")
     )
 
 
 def approx_symptom_frequency(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Symptom frequency per type from approximate distinct counts.
 
-    The set of (type, symptom) rows is exact: a pair is present when some patient
-    reported the symptom on or after their first dose of the type. Only the counts are
-    sketched.
+    No exact distinct count is taken: diagnoses are reduced to the last report per
+    (patient, symptom), joined to the patient's doses, and both the reporting patients
+    per (type, symptom) and the dosed patients per type are HyperLogLog sketches, which
+    merge map-side in fixed memory however large or skewed a group is. The set of
+    (type, symptom) rows is exact; only the counts are estimated.
     """
-    firsts = facts.listed_type_doses(t, distinct=False).groupBy("type_id", "patient_id").agg(F.min("session_date").alias("first_dose"))
-    dx = facts.listed_diagnoses(t, distinct=False).select("patient_id", "symptom", "diagnosed_on")
-    hits = dx.join(firsts, "patient_id").where(F.col("diagnosed_on") >= F.col("first_dose"))
-    reports = hits.groupBy("type_id", "symptom").agg(F.approx_count_distinct("patient_id", rsd).alias("reports"))
-    totals = facts.listed_type_doses(t, distinct=False).groupBy("type_id").agg(
-        F.approx_count_distinct("patient_id", rsd).alias("patients")
+    doses = facts.listed_type_doses(t, distinct=False).select("type_id", "patient_id", "session_date")
+    last = facts.listed_diagnoses(t, distinct=False).groupBy("patient_id", "symptom").agg(
+        F.max("diagnosed_on").alias("last_report")
     )
+    hits = doses.join(last, "patient_id").where(F.col("last_report") >= F.col("session_date"))
+    reports = hits.groupBy("type_id", "symptom").agg(_distinct_patients(rsd).alias("reports"))
+    totals = doses.groupBy("type_id").agg(_distinct_patients(rsd).alias("patients"))
     out = reports.join(totals, "type_id")
     return out.select("type_id", "symptom", F.least(ratio("reports", "patients"), F.lit(1.0)).alias("frequency"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dosewise.catalog import DECLARED_LINKS, IMPLIED_LINKS, PRIMARY_KEYS, RAW_SCHEMAS, TABLE_NAMES, Tables, text_limit
+from dosewise.functions import parse_date_cell
 from dosewise.plans import facts
 
 # Row rules declared as CHECK constraints: (table, rule text, key column, tested column, predicate that holds).
@@ -130,9 +131,9 @@ def clean_diagnoses(t: Tables) -> DataFrame:
 
 def clean_diagnoses_report(t: Tables) -> DataFrame:
     """How many diagnosis rows were read, kept and dropped by the loader's date rule."""
-    kept = facts.valid_diagnoses(t, distinct=False).agg(F.count(F.lit(1)).alias("rows_kept"))
-    read = t.diagnosis.agg(F.count(F.lit(1)).alias("rows_read"))
-    return read.crossJoin(kept).withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
+    valid = parse_date_cell("diagnosed_on").isNotNull() & F.col("patient_id").isNotNull() & F.col("symptom").isNotNull()
+    counts = t.diagnosis.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(valid).alias("rows_kept"))
+    return counts.withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
 
 
 # Reference SQL (DuckDB) over views named like the tables.
