@@ -12,9 +12,8 @@ from dosewise.functions import ratio
 from dosewise.plans import facts
 from dosewise.plans.logistics import session_utilization
 
-# Relative standard deviation asked of the HyperLogLog++ sketches: 2^16 registers per
-# group, so even a handful of distinct patients rarely share a register.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of the HyperLogLog++ sketches (2^14 registers per group).
+DISTINCT_RSD = 0.01
 QUANTILES: tuple[float, ...] = (0.5, 0.9, 0.99)
 # Relative rank error allowed for the quantile sketch.
 QUANTILE_ACCURACY = 10_000
