@@ -27,7 +27,9 @@ BAND_TYPES: tuple[str, ...] = ("V01", "V02", "V03")
 
 def _first_dose_per_type(t: Tables, extra: Sequence[str] = ()) -> DataFrame:
     """(type_id, patient_id, *extra) -> first_dose, over doses of types listed in vaccine_type."""
-    d = facts.listed_type_doses(t, distinct=False)
+    # The explicit null test matches the one Spark infers for the join on patient_id, so
+    # the join branch and the totals branch plan the same aggregate and share its shuffle.
+    d = facts.listed_type_doses(t, distinct=False).where(F.col("patient_id").isNotNull())
     return d.groupBy("type_id", "patient_id", *extra).agg(F.min("session_date").alias("first_dose"))
 
 
@@ -38,7 +40,10 @@ def _last_report(t: Tables) -> DataFrame:
 
 def _frequency(firsts: DataFrame, reports: DataFrame, group: Sequence[str]) -> DataFrame:
     group = list(group)
-    totals = firsts.groupBy(*group, "type_id").agg(F.count(F.lit(1)).alias("patients"))
+    # Counting first_dose (never null) rather than rows keeps the first-dose aggregate in
+    # this branch too, so both branches share one shuffle of (type, patient) instead of
+    # Catalyst pruning it here into a second, different aggregation.
+    totals = firsts.groupBy(*group, "type_id").agg(F.count("first_dose").alias("patients"))
     hits = (
         firsts.join(reports, "patient_id", "inner")
         .where(F.col("last_report") >= F.col("first_dose"))
