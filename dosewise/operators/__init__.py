@@ -37,6 +37,15 @@ def top_k_per_group(df: DataFrame, group: Cols, order: Sequence[Column], k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def first_per_key(df: DataFrame, key: Cols, order: Sequence[Column]) -> DataFrame:
+    """One row per key: the first in ``order`` (ties broken by whatever ``order`` leaves).
+
+    Planned as a per-group limit of one, so each map task keeps a single row per key
+    before the shuffle; a key holding many rows never reaches one task whole.
+    """
+    return top_k_per_group(df, key, order, 1, "_first").drop("_first")
+
+
 def running_total(df: DataFrame, order: str, value: str, out: str = "total") -> DataFrame:
     """Adds the running sum of ``value`` in ``order`` order.
 

@@ -7,6 +7,7 @@ small report DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,86 @@ ROW_RULES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
+def null_violations(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows with a null in any of ``cols`` (every column by default): the NOT NULL rule."""
+    cols = list(cols or df.columns)
+    return df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
+
+
+def check_violations(df: DataFrame, predicate: F.Column) -> DataFrame:
+    """Rows for which a CHECK predicate is false; a null outcome passes, as in SQL."""
+    return df.where(~F.coalesce(predicate, F.lit(True)))
+
+
+def key_violations(df: DataFrame, key: Sequence[str], existing: DataFrame | None = None) -> DataFrame:
+    """Distinct rows whose complete key is also held by a different row.
+
+    A key is judged among the rows of ``df`` and, when given, against ``existing`` rows
+    (a table already loaded): a row whose key is stored with other values breaks the key;
+    an exact copy of a stored row does not. Rows with a null key part are left to
+    :func:`null_violations`. Keys are counted with a partial aggregate, so a key held by
+    many copies of one row reaches the shuffle as a single row per task.
+    """
+    key = list(key)
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    rows = df.where(complete).distinct()
+    shared = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    bad = rows.join(shared.select(*key), key, "left_semi")
+    if existing is not None:
+        stored = existing.select(*df.columns).where(complete).distinct()
+        held = rows.subtract(stored).join(stored.select(*key).distinct(), key, "left_semi")
+        bad = bad.unionByName(held).distinct()
+    return bad
+
+
+def declared_types(table: str) -> dict[str, T.DataType | int]:
+    """The type rule of each column of a table: a Spark type, or the VARCHAR length for text.
+
+    Diagnosis dates are text cells that must hold a date.
+    """
+    spec: dict[str, T.DataType | int] = {}
+    for f in RAW_SCHEMAS[table].fields:
+        spec[f.name] = text_limit(table, f.name) if isinstance(f.dataType, T.StringType) else f.dataType
+    if table == "diagnosis":
+        spec["diagnosed_on"] = T.DateType()
+    return spec
+
+
+def type_violations(df: DataFrame, spec: Mapping[str, T.DataType | int]) -> DataFrame:
+    """Rows with a non-null cell that does not fit its declared type, and which columns.
+
+    ``spec`` maps a column to a Spark type, which the cell's text must convert to (dates
+    as the loader reads date cells), or to an integer *n* meaning text of at most *n*
+    characters. Adds ``bad_columns``, the failing columns in ``spec`` order.
+    """
+    flags = []
+    for name, kind in spec.items():
+        c = F.col(name)
+        if isinstance(kind, int):
+            bad = F.char_length(c.cast("string")) > kind
+        elif df.schema[name].dataType == kind:
+            continue
+        elif isinstance(kind, T.DateType):
+            bad = c.isNotNull() & parse_date_cell(c.cast("string")).isNull()
+        else:
+            bad = c.isNotNull() & c.cast("string").try_cast(kind).isNull()
+        flags.append(F.when(F.coalesce(bad, F.lit(False)), F.lit(name)))
+    if not flags:
+        return df.withColumn("bad_columns", F.array().cast("array<string>")).where(F.lit(False))
+    bad_columns = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return df.withColumn("bad_columns", bad_columns).where(F.size("bad_columns") > 0)
+
+
+def coerce_dates(df: DataFrame, *cols: str) -> DataFrame:
+    """Replaces each named column by its cell read as a date; unreadable cells become null."""
+    return df.withColumns({c: parse_date_cell(F.col(c).cast("string")) for c in cols})
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Drops every row with a null in any column."""
+    return df.na.drop("any")
+
+
 def _rule_holds(rule: str) -> F.Column:
     return {
         "doses > 0": F.col("doses") > 0,

@@ -13,6 +13,7 @@ from dosewise.catalog import RAW_SCHEMAS, TABLE_NAMES, Tables, read_table, table
 __all__ = [
     "RAW_SCHEMAS", "TABLE_NAMES", "Tables", "read_table", "table_path",
     "work_dir", "new_run_dir", "write_version", "pin", "with_row_index", "append_table",
+    "create_tables", "jdbc_options", "read_jdbc",
 ]
 
 
@@ -59,6 +60,71 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def create_tables(spark: SparkSession, root: str) -> Tables:
+    """Declares the twelve tables under ``root`` as empty Parquet tables of the raw schemas.
+
+    A table that already exists is left as it is, so this is safe to run before every
+    load; returns the bundle of all twelve.
+    """
+    for name in TABLE_NAMES:
+        spark.createDataFrame([], RAW_SCHEMAS[name]).write.mode("ignore").parquet(table_path(root, name))
+    return Tables.open(spark, root)
+
+
+def jdbc_options(
+    query: str,
+    partition_column: str | None = None,
+    lower: object = None,
+    upper: object = None,
+    num_partitions: int | None = None,
+) -> dict[str, str]:
+    """Reader options for a JDBC query, split into ``num_partitions`` parallel slices.
+
+    Unsplit reads pass the text as ``query``; split reads need a table expression, so the
+    query becomes a derived table and Spark adds one range predicate on
+    ``partition_column`` per slice (rows outside the bounds land in the end slices).
+    """
+    if partition_column is None:
+        return {"query": query}
+    if lower is None or upper is None or not num_partitions:
+        raise ValueError("a split read needs lower, upper and num_partitions")
+    return {
+        "dbtable": f"({query}) AS q", "partitionColumn": partition_column,
+        "lowerBound": str(lower), "upperBound": str(upper), "numPartitions": str(num_partitions),
+    }
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    partition_column: str | None = None,
+    num_partitions: int | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Runs a query in a relational database and returns its rows as a distributed frame.
+
+    With ``partition_column`` (numeric, date or timestamp) the rows are read in
+    ``num_partitions`` slices by parallel tasks; the slice bounds come from one min/max
+    query run in the database, so only one row reaches the driver.
+    """
+    def reader():
+        r = spark.read.format("jdbc").option("url", url)
+        for k, v in (properties or {}).items():
+            r = r.option(k, v)
+        return r
+
+    if partition_column is None:
+        return reader().options(**jdbc_options(query)).load()
+    bounds = reader().options(**jdbc_options(
+        f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM ({query}) AS b"
+    )).load().first()
+    if bounds is None or bounds["lo"] is None:
+        return reader().options(**jdbc_options(query)).load()
+    opts = jdbc_options(query, partition_column, bounds["lo"], bounds["hi"], num_partitions or 1)
+    return reader().options(**opts).load()
+
+
 def with_row_index(df: DataFrame, index_col: str = "index") -> DataFrame:
     """Adds a dense 0-based row number without moving all rows to one task.
 
