@@ -286,6 +286,19 @@ c AS (SELECT age_group, dose_count, count(*) * 100.0 / sum(count(*)) OVER (PARTI
 SELECT g.age_group, coalesce(sum(c.pct), 0.0)::DOUBLE AS total FROM g LEFT JOIN c USING (age_group) GROUP BY g.age_group
 """
 
+COVERAGE_BY_AGE_SQL = f"""
+WITH r AS ({PATIENT_DOSE_COUNTS_SQL}),
+c AS (SELECT age_group, dose_count, count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY age_group) AS pct
+      FROM r WHERE age_group IS NOT NULL GROUP BY age_group, dose_count)
+SELECT dose_count,
+       max(pct) FILTER (WHERE age_group = '0-10')::DOUBLE AS "0-10",
+       max(pct) FILTER (WHERE age_group = '10-20')::DOUBLE AS "10-20",
+       max(pct) FILTER (WHERE age_group = '20-40')::DOUBLE AS "20-40",
+       max(pct) FILTER (WHERE age_group = '40-60')::DOUBLE AS "40-60",
+       max(pct) FILTER (WHERE age_group = '60+')::DOUBLE AS "60+"
+FROM c GROUP BY dose_count
+"""
+
 CUMULATIVE_VACCINATED_SQL = """
 WITH f AS (SELECT patient_id, min(session_date) AS date FROM attendance GROUP BY patient_id),
 d AS (SELECT date, count(*) AS n FROM f GROUP BY date)

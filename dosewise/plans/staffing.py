@@ -252,6 +252,30 @@ JOIN w ON w.weekday = strftime(a.session_date, '%A') AND w.station = a.station
 WHERE a.session_date >= DATE '2021-05-05' AND a.session_date < DATE '2021-05-15'
 """
 
+# Breadth-first levels over occupied slots: a person joins level n when they share a
+# slot with someone of level n-1, at least one of the two as staff, and no earlier level
+# holds them.
+CONTACT_CLOSURE_SQL = f"""
+WITH occ AS (
+  SELECT DISTINCT h.staff_id AS person_id, h.weekday, h.station, TRUE AS is_staff FROM shift h
+  WHERE h.staff_id IN (SELECT staff_id FROM staff)
+  UNION
+  SELECT DISTINCT a.patient_id, strftime(a.session_date, '%A'), a.station, FALSE FROM attendance a
+  WHERE a.session_date >= DATE '2021-05-05' AND a.session_date < DATE '2021-05-15'
+    AND a.patient_id IN (SELECT patient_id FROM patient)),
+l0 AS (SELECT {_WORKER} AS person_id),
+s1 AS (SELECT DISTINCT o.weekday, o.station, o.is_staff FROM occ o WHERE o.person_id IN (SELECT person_id FROM l0)),
+l1 AS (SELECT DISTINCT o.person_id FROM occ o JOIN s1 ON o.weekday = s1.weekday AND o.station = s1.station
+       WHERE (o.is_staff OR s1.is_staff) AND o.person_id NOT IN (SELECT person_id FROM l0)),
+s2 AS (SELECT DISTINCT o.weekday, o.station, o.is_staff FROM occ o WHERE o.person_id IN (SELECT person_id FROM l1)),
+l2 AS (SELECT DISTINCT o.person_id FROM occ o JOIN s2 ON o.weekday = s2.weekday AND o.station = s2.station
+       WHERE (o.is_staff OR s2.is_staff) AND o.person_id NOT IN (SELECT person_id FROM l0 UNION SELECT person_id FROM l1)),
+s3 AS (SELECT DISTINCT o.weekday, o.station, o.is_staff FROM occ o WHERE o.person_id IN (SELECT person_id FROM l2)),
+l3 AS (SELECT DISTINCT o.person_id FROM occ o JOIN s3 ON o.weekday = s3.weekday AND o.station = s3.station
+       WHERE (o.is_staff OR s3.is_staff) AND o.person_id NOT IN (SELECT person_id FROM l0 UNION SELECT person_id FROM l1 UNION SELECT person_id FROM l2))
+SELECT person_id, 1 AS hops FROM l1 UNION ALL SELECT person_id, 2 FROM l2 UNION ALL SELECT person_id, 3 FROM l3
+"""
+
 CONTACTS_PER_STAFF_SQL = """
 WITH sh AS (SELECT DISTINCT h.staff_id, h.weekday, h.station FROM shift h WHERE h.staff_id IN (SELECT staff_id FROM staff)),
 wd AS (SELECT DISTINCT staff_id, weekday FROM sh), st AS (SELECT DISTINCT staff_id, station FROM sh),

@@ -27,6 +27,7 @@ CASES = {
     "patient_age_groups": (jobs.patient_age_groups, coverage.PATIENT_AGE_GROUPS_SQL),
     "dose_pairs": (jobs.dose_pairs, coverage.DOSE_PAIRS_SQL),
     "patient_dose_counts": (jobs.patient_dose_counts, coverage.PATIENT_DOSE_COUNTS_SQL),
+    "coverage_by_age": (jobs.coverage_by_age, coverage.COVERAGE_BY_AGE_SQL),
     "coverage_totals_by_age": (jobs.coverage_totals_by_age, coverage.COVERAGE_TOTALS_BY_AGE_SQL),
     "cumulative_vaccinated": (jobs.cumulative_vaccinated, coverage.CUMULATIVE_VACCINATED_SQL),
     "cumulative_two_doses": (jobs.cumulative_two_doses, coverage.CUMULATIVE_TWO_DOSES_SQL),
@@ -65,6 +66,7 @@ CASES = {
     "trace_contacts": (jobs.trace_contacts, staffing.TRACE_CONTACTS_SQL),
     "trace_contacts_paired": (jobs.trace_contacts_paired, staffing.TRACE_CONTACTS_PAIRED_SQL),
     "contacts_per_staff": (jobs.contacts_per_staff, staffing.CONTACTS_PER_STAFF_SQL),
+    "contact_closure": (jobs.contact_closure, staffing.CONTACT_CLOSURE_SQL),
     "null_cell_counts": (jobs.null_cell_counts, quality.NULL_CELL_COUNTS_SQL),
     "duplicate_keys": (jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     "foreign_key_orphans": (jobs.foreign_key_orphans, quality.FOREIGN_KEY_ORPHANS_SQL),
