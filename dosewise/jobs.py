@@ -176,6 +176,10 @@ def stock_by_station(spark: SparkSession, root: str) -> DataFrame:
     return logistics.stock_by_station(_t(spark, root))
 
 
+def expiring_stock(spark: SparkSession, root: str) -> DataFrame:
+    return logistics.expiring_stock(_t(spark, root))
+
+
 def stock_by_recorded_station(spark: SparkSession, root: str) -> DataFrame:
     return logistics.stock_by_recorded_station(_t(spark, root))
 

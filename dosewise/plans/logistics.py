@@ -8,11 +8,13 @@ never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.catalog import Tables
-from dosewise.functions import ratio
+from dosewise.functions import as_date, ratio
 from dosewise.operators import latest_per_key
 from dosewise.plans import facts
 
@@ -95,6 +97,31 @@ def batch_balance(t: Tables) -> DataFrame:
     )
 
 
+def expiring_stock(t: Tables, as_of: dt.date | str = "2021-06-01", days: int = 30) -> DataFrame:
+    """Batches still holding doses on ``as_of`` that expire before ``as_of`` + ``days``.
+
+    Doses left count the sessions dated on or before ``as_of``. A negative
+    ``days_to_expiry`` marks stock that has already expired: to write off rather than to
+    move to a busier station. Batches with an unknown amount or expiry are left out.
+    """
+    day = as_date(as_of)
+    given = (
+        facts.attendance_rows(t).where(F.col("session_date") <= day)
+        .groupBy(*facts.SESSION_KEY).agg(F.count(F.lit(1)).alias("attendees"))
+        .join(facts.sessions(t).where(F.col("session_date") <= day), facts.SESSION_KEY, "inner")
+        .groupBy("batch_id").agg(F.sum("attendees").alias("doses_given"))
+    )
+    batches = t.batch.select("batch_id", "station", "type_id", "amount", "expires_on").distinct().where(
+        F.col("expires_on") < F.date_add(day, days)
+    )
+    out = batches.join(given, "batch_id", "left").select(
+        "batch_id", "station", "type_id", "expires_on",
+        F.datediff("expires_on", day).cast("int").alias("days_to_expiry"),
+        (F.col("amount") - F.coalesce("doses_given", F.lit(0))).cast("bigint").alias("doses_left"),
+    )
+    return out.where(F.col("doses_left") > 0)
+
+
 def stock_by_recorded_station(t: Tables) -> DataFrame:
     """Doses left per recorded batch station, each batch counted once."""
     return batch_balance(t).groupBy("station").agg(F.sum("doses_left").cast("bigint").alias("doses_left"))
@@ -248,6 +275,18 @@ SELECT b.batch_id, b.station, b.amount, coalesce(ses.n, 0) AS sessions, coalesce
 FROM batch b LEFT JOIN given USING (batch_id) LEFT JOIN ses USING (batch_id)
 """
 
+EXPIRING_STOCK_SQL = """
+WITH given AS (SELECT s.batch_id, count(*) AS n FROM (SELECT DISTINCT * FROM attendance) a
+               JOIN (SELECT DISTINCT session_date, station, batch_id FROM vaccination) s USING (session_date, station)
+               WHERE a.session_date <= DATE '2021-06-01' GROUP BY s.batch_id),
+b AS (SELECT DISTINCT batch_id, station, type_id, amount, expires_on FROM batch)
+SELECT b.batch_id, b.station, b.type_id, b.expires_on,
+       CAST(b.expires_on - DATE '2021-06-01' AS INTEGER) AS days_to_expiry,
+       CAST(b.amount - coalesce(g.n, 0) AS BIGINT) AS doses_left
+FROM b LEFT JOIN given g USING (batch_id)
+WHERE b.expires_on < DATE '2021-06-01' + INTERVAL 30 DAY AND b.amount - coalesce(g.n, 0) > 0
+"""
+
 STOCK_BY_RECORDED_STATION_SQL = f"""
 WITH bal AS ({BATCH_BALANCE_SQL})
 SELECT station, CAST(sum(doses_left) AS BIGINT) AS doses_left FROM bal GROUP BY station

@@ -48,6 +48,7 @@ CASES = {
     "stock_by_station_type": (jobs.stock_by_station_type, logistics.STOCK_BY_STATION_TYPE_SQL),
     "stock_by_station": (jobs.stock_by_station, logistics.STOCK_BY_STATION_SQL),
     "stock_by_recorded_station": (jobs.stock_by_recorded_station, logistics.STOCK_BY_RECORDED_STATION_SQL),
+    "expiring_stock": (jobs.expiring_stock, logistics.EXPIRING_STOCK_SQL),
     "batch_balance": (jobs.batch_balance, logistics.BATCH_BALANCE_SQL),
     "stock_by_type": (jobs.stock_by_type, logistics.STOCK_BY_TYPE_SQL),
     "session_utilization": (jobs.session_utilization, logistics.SESSION_UTILIZATION_SQL),
