@@ -121,6 +121,10 @@ def coverage_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return coverage.coverage_by_gender(_t(spark, root))
 
 
+def overdue_second_doses(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.overdue_second_doses(_t(spark, root))
+
+
 def patients_without_doses(spark: SparkSession, root: str) -> DataFrame:
     return coverage.patients_without_doses(_t(spark, root))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.catalog import Tables
-from dosewise.functions import AGE_GROUPS, age_group, age_in_years, count_non_null, date_label, ratio
+from dosewise.functions import AGE_GROUPS, age_group, age_in_years, as_date, count_non_null, date_label, ratio
 from dosewise.operators import running_count, running_total, share_of_group, top_k_per_group
 from dosewise.plans import facts
 
@@ -154,6 +154,34 @@ def coverage_by_gender(t: Tables) -> DataFrame:
     return out.withColumn("share", ratio("vaccinated", "patients"))
 
 
+def overdue_second_doses(t: Tables, as_of: dt.date | str = AS_OF, interval_days: int = 42) -> DataFrame:
+    """Patients due a further dose: by ``as_of`` they have one dose date only, at least
+    ``interval_days`` days back, from a vaccine type that needs two or more doses.
+
+    One row per (patient, type of that dose). Every attendance row dated up to ``as_of``
+    counts as a dose date; the type comes from the session's batch. Dates and the
+    patient's set of types are one partial aggregate per patient; the set is bounded by
+    the number of vaccine types, however many rows a patient has.
+    """
+    day = as_date(as_of)
+    session_types = facts.sessions(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "inner").select(
+        *facts.SESSION_KEY, "type_id"
+    )
+    rows = t.attendance.where(F.col("session_date") <= day).select("patient_id", *facts.SESSION_KEY)
+    per = rows.join(session_types, facts.SESSION_KEY, "left").groupBy("patient_id").agg(
+        F.min("session_date").alias("first_dose"), F.max("session_date").alias("_last"),
+        F.collect_set("type_id").alias("_types"),
+    )
+    due = per.where((F.col("first_dose") == F.col("_last")) & (F.col("first_dose") <= F.date_sub(day, interval_days)))
+    needs = t.vaccine_type.where(F.col("doses") >= 2).select("type_id", F.col("doses").alias("doses_required"))
+    return due.select("patient_id", F.explode("_types").alias("type_id"), "first_dose").join(
+        needs, "type_id", "inner"
+    ).select(
+        "patient_id", "type_id", "first_dose", "doses_required",
+        F.datediff(day, "first_dose").cast("int").alias("days_since_first"),
+    )
+
+
 def patients_without_doses(t: Tables) -> DataFrame:
     """Registered patients with no recorded dose at all."""
     return t.patient.select("patient_id").distinct().join(
@@ -348,6 +376,19 @@ SELECT gender, count(*) AS patients,
 FROM p GROUP BY gender
 """
 
+OVERDUE_SECOND_DOSES_SQL = """
+WITH a AS (SELECT * FROM attendance WHERE session_date <= DATE '2021-06-01'),
+per AS (SELECT patient_id, min(session_date) AS first_dose FROM a GROUP BY patient_id
+        HAVING min(session_date) = max(session_date) AND min(session_date) <= DATE '2021-06-01' - INTERVAL 42 DAY),
+ty AS (SELECT DISTINCT a.patient_id, b.type_id FROM a
+       JOIN (SELECT DISTINCT session_date, station, batch_id FROM vaccination) s USING (session_date, station)
+       JOIN batch b ON b.batch_id = s.batch_id)
+SELECT p.patient_id, ty.type_id, p.first_dose, v.doses AS doses_required,
+       CAST(DATE '2021-06-01' - p.first_dose AS INTEGER) AS days_since_first
+FROM per p JOIN ty USING (patient_id) JOIN vaccine_type v ON v.type_id = ty.type_id
+WHERE v.doses >= 2
+"""
+
 PATIENTS_WITHOUT_DOSES_SQL = """
 SELECT DISTINCT patient_id FROM patient WHERE patient_id NOT IN (SELECT patient_id FROM attendance)
 """

@@ -36,6 +36,7 @@ CASES = {
     "uptake_timeline": (jobs.uptake_timeline, coverage.UPTAKE_TIMELINE_SQL),
     "coverage_by_gender": (jobs.coverage_by_gender, coverage.COVERAGE_BY_GENDER_SQL),
     "patients_without_doses": (jobs.patients_without_doses, coverage.PATIENTS_WITHOUT_DOSES_SQL),
+    "overdue_second_doses": (jobs.overdue_second_doses, coverage.OVERDUE_SECOND_DOSES_SQL),
     "fully_vaccinated": (jobs.fully_vaccinated, coverage.FULLY_VACCINATED_SQL),
     "fully_vaccinated_by_session": (jobs.fully_vaccinated_by_session, coverage.FULLY_VACCINATED_BY_SESSION_SQL),
     "mixed_type_patients": (jobs.mixed_type_patients, coverage.MIXED_TYPE_PATIENTS_SQL),
