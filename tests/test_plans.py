@@ -25,7 +25,7 @@ BATCH_JOBS = [
     "staff_on_duty_all_days", "weekly_staffing", "trace_contacts", "trace_contacts_paired",
     "contacts_per_staff", "null_cell_counts", "duplicate_keys", "foreign_key_orphans", "rule_violations",
     "length_violations", "clean_diagnoses", "approx_patients_per_type", "approx_symptom_frequency",
-    "approx_utilization_quantiles",
+    "approx_utilization_quantiles", "expiring_stock", "overdue_second_doses",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -48,3 +48,12 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     plan = plan_text(jobs.staff_on_duty(spark, os.path.join(data_dir, "sf0.001")))
     assert "PushedFilters: [IsNotNull(session_date), EqualTo(session_date,2021-05-10)" in plan
     assert "ReadSchema: struct<session_date:date,station:string>" in plan
+
+
+def test_date_cut_offs_reach_the_scans(spark, data_dir):
+    plan = plan_text(jobs.expiring_stock(spark, os.path.join(data_dir, "sf0.001")))
+    assert "LessThanOrEqual(session_date,2021-06-01)" in plan
+    assert "LessThan(expires_on,2021-07-01)" in plan
+    plan = plan_text(jobs.overdue_second_doses(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ReadSchema: struct<session_date:date,station:string,patient_id:string>" in plan
+    assert "LessThanOrEqual(session_date,2021-06-01)" in plan
