@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,13 +126,20 @@ def read_jdbc(
     return reader().options(**opts).load()
 
 
-def with_row_index(df: DataFrame, index_col: str = "index") -> DataFrame:
+def with_row_index(df: DataFrame, index_col: str = "index", order_by: Sequence[str] = ()) -> DataFrame:
     """Adds a dense 0-based row number without moving all rows to one task.
 
     The input is checkpointed so its partitions are fixed; each row's position inside
     its partition comes from ``monotonically_increasing_id`` and each partition's offset
     from a running sum over the per-partition counts, which is one row per partition.
+
+    With ``order_by`` the numbers follow that order: a global sort range-partitions the
+    rows first. Rows equal in ``order_by`` are numbered in no set order; a hash of the
+    whole row and a random draw break their ties, so a value held by a large share of
+    the rows is spread over many range partitions instead of one.
     """
+    if order_by:
+        df = df.orderBy(*order_by, F.xxhash64(*df.columns), F.rand(17))
     pinned = pin(df)
     tagged = pinned.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))

@@ -63,3 +63,12 @@ def test_with_row_index_is_dense(spark):
     df = spark.range(0, 1000, 1, 7).withColumn("x", F.col("id") % 13).repartition(5)
     idx = sorted(r["index"] for r in with_row_index(df).collect())
     assert idx == list(range(1000))
+
+
+def test_with_row_index_in_order_with_a_hot_value(spark):
+    data = [(i % 7, f"r{i}") for i in range(300)] + [(3, "hot")] * 400 + [(None, "n")]
+    df = spark.createDataFrame(data, "k int, v string").repartition(5)
+    got = with_row_index(df, order_by=["k"]).collect()
+    assert sorted(r["index"] for r in got) == list(range(len(data)))
+    by_index = [r["k"] for r in sorted(got, key=lambda r: r["index"])]
+    assert by_index == sorted(by_index, key=lambda k: (k is not None, k))
