@@ -94,7 +94,7 @@ def test_large_group_of_near_copies(spark):
     for i in range(150):
         base[(i * 7) % 120] = f"new{i}"
         rows.append((i, " ".join(base)))
-    rows += [(1000 + i, f"{i} " + " ".join(f"w{j}" for j in range(60)) + f" {i} {i} " * 40) for i in range(80)]
+    rows += [(1000 + i, f"{i} " + " ".join([*(f"w{j}" for j in range(60)), *(f"{i}-{j}" for j in range(20))])) for i in range(80)]
     got = {r[0]: r[2] for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(got[i] == 0 for i in range(150)) and all(got[i] == i for i in range(1000, 1080))
 
