@@ -271,12 +271,12 @@ def decode(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFram
     """Adds ``decoded``, the bytes that the token ids stand for, to the rows of ``encode``."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(Vocabulary.read(rank_file))
     kept = encoded.drop("decoded")
-    at = kept.columns.index(ids_col)
+    at, names = kept.columns.index(ids_col), [*kept.columns, "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                 texts = [vocabulary.value.decode(ids or b"") for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*kept.columns, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=names)
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("decoded", BinaryType())]))
