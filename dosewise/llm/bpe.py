@@ -14,9 +14,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from dosewise.llm.pretokens import SPLIT, units
 from dosewise.llm.shingles import BYTE_CODE, U64, SpanHashes, mixed
 
-CACHED_UNITS = 400_000  # pieces of text whose ids a Python worker remembers
+CACHED_UNITS = 250_000  # pieces of text whose ids a Python worker remembers
 ARRAY_BYTES = 32  # longest match that is encoded together with others
-CHUNK_CHARS = 4_000_000  # texts encoded at once
+CHUNK_CHARS = 2_000_000  # texts encoded at once
 
 
 class Lookup:
