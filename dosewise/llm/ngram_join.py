@@ -9,8 +9,9 @@ The work is done in steps, each of which only drops pairs that can't be linked:
 2. The remaining shingles are ordered by frequency, rare ones first. The first ones of a set,
    its prefix, are its signatures: rare shingles by themselves, frequent ones as pairs
    (``signatures``). Linked sets share a signature.
-3. In each group of equal signatures all members are compared with one of them. Most groups
-   are settled by these links, however large they are (``_star_links``).
+3. In each group of equal signatures all members are compared with one of them, then with
+   another one while that finds many links. Most groups are settled by these links, however
+   large they are (``_star_links``).
 4. Only members of a group that are not connected yet are compared with each other, if a
    bound on their overlap allows a link (``_open_links``).
 """
@@ -20,7 +21,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from dosewise.sources import pin
 
 SIZE = 5  # words in a shingle
 NUM, DEN = 4, 5  # least similarity, as a fraction
+SETTLED = 0.005  # further centres are tried until one links fewer of the sets than this
 FREQUENT = 64  # documents from which on a shingle is indexed in pairs
 
 
@@ -108,10 +110,10 @@ def signatures(n: int, shared: np.ndarray, docs: np.ndarray) -> list[int]:
     for size in {band, _least_overlap(n).bit_length()}:
         weight, classes = alone, defaultdict(list)
         number = max(1, (1 << size) // 64)
-        for hashed, count in zip(shared.tolist(), docs.tolist()):
+        for hashed, held_by in zip(shared.tolist(), docs.tolist()):
             if weight > missing:
                 break
-            if count < FREQUENT:
+            if held_by < FREQUENT:
                 weight += 1
                 out.append(hash((size, hashed)))
             else:
@@ -181,26 +183,37 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = pin(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == state:
+        if now == state or not now[0]:
             return edges.select(F.col("u").alias("rep"), F.col("v").alias("component"))
         state = now
 
 
-def _star_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the members of each signature's group and its smallest member."""
-    centre = groups.groupBy("signature").agg(F.min_by(F.struct("rep", "n", "shared", "bits"), "rep").alias("c"), F.count(F.lit(1)).alias("members"))
-    rows = groups.alias("m").join(centre.where(F.col("members") > 1), "signature")
-    pairs = rows.where((F.col("m.rep") != F.col("c.rep")) & _may_link("m", "c"))
-    return _verified(pairs.select(F.col("c.rep").alias("a"), F.col("m.rep").alias("b")).distinct(), sets)
+def _open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Groups of a signature whose members aren't all connected yet, with each member's component.
 
-
-def _open_links(groups: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Links between members of a group that are in different components so far."""
+    Of groups with the same members only one is kept.
+    """
     named = groups.join(components, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    split = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = pin(named.join(split.select("signature"), "signature"))
+    held = named.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("rep")).alias("print"))
+    once = held.where("low < high").groupBy("low", "high", "members", "print").agg(F.min("signature").alias("signature"))
+    return named.join(once.select("signature"), "signature")
+
+
+def _star_links(open_groups: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
+    """Links between the members of each open group and one of them, another one for each seed."""
+    centre = F.min_by(F.struct("rep", "n", "shared", "bits", "component"), F.xxhash64("rep", F.lit(seed)))
+    rows = open_groups.alias("m").join(open_groups.groupBy("signature").agg(centre.alias("c")), "signature")
+    pairs = rows.where((F.col("m.component") != F.col("c.component")) & _may_link("m", "c"))
+    return _verified(pairs.select(F.least("m.rep", "c.rep").alias("a"), F.greatest("m.rep", "c.rep").alias("b")).distinct(), sets)
+
+
+def _open_links(open_groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between all members of a group that are in different components so far."""
     apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.rep") < F.col("b.rep"))
-    pairs = left.alias("a").join(left.alias("b"), (F.col("a.signature") == F.col("b.signature")) & apart & _may_link("a", "b"))
+    both = (F.col("a.signature") == F.col("b.signature")) & apart & _may_link("a", "b")
+    pairs = open_groups.alias("a").join(open_groups.alias("b"), both)
     return _verified(pairs.select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct(), sets)
 
 
@@ -230,8 +243,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = pin(_indexed(ordered, kind).where(F.size("signatures") > 0))
 
     groups = sets.select("rep", "n", F.size("hashes").alias("shared"), "bits", F.explode("signatures").alias("signature"))
-    stars = pin(_star_links(groups, sets))
-    links = stars.unionByName(_open_links(groups, sets, connected(stars)))
+    links = sets.select(F.col("rep").alias("a"), F.col("rep").alias("b")).where("false")
+    components, number = connected(links), sets.count()
+    for seed in count():
+        open_groups = pin(_open_groups(groups, components))
+        found = pin(_star_links(open_groups, sets, seed))
+        links = links.unionByName(found)
+        components = connected(links)
+        if found.count() < SETTLED * number or not number:
+            break
+    links = links.unionByName(_open_links(pin(_open_groups(groups, components)), sets))
     named = members.join(connected(links), "rep", "left").select("id", F.coalesce("component", "rep").alias("component"))
     return sketches.select("id", "n").join(named, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
