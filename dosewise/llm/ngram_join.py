@@ -201,9 +201,15 @@ def _open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
     return named.join(once.select("signature"), "signature")
 
 
-def _star_links(open_groups: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
-    """Links between the members of each open group and one of them, another one for each seed."""
-    centre = F.min_by(F.struct("rep", "n", "shared", "bits", "component"), F.xxhash64("rep", F.lit(seed)))
+def _star_links(open_groups: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+    """Links between the members of each open group and one of them, another one at each turn.
+
+    The first centre is the most typical member: the one with the fewest shingles of its own,
+    which is likely to be the text that the others were copied from. Then comes the one with
+    the smallest id, then random ones.
+    """
+    order = [F.struct(-F.col("shared") / F.col("n"), "rep"), F.col("rep")][turn] if turn < 2 else F.xxhash64("rep", F.lit(turn))
+    centre = F.min_by(F.struct("rep", "n", "shared", "bits", "component"), order)
     rows = open_groups.alias("m").join(open_groups.groupBy("signature").agg(centre.alias("c")), "signature")
     pairs = rows.where((F.col("m.component") != F.col("c.component")) & _may_link("m", "c"))
     return _verified(pairs.select(F.least("m.rep", "c.rep").alias("a"), F.greatest("m.rep", "c.rep").alias("b")).distinct(), sets)
@@ -245,12 +251,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = sets.select("rep", "n", F.size("hashes").alias("shared"), "bits", F.explode("signatures").alias("signature"))
     links = sets.select(F.col("rep").alias("a"), F.col("rep").alias("b")).where("false")
     components, number = connected(links), sets.count()
-    for seed in count():
+    for turn in count():
         open_groups = pin(_open_groups(groups, components))
-        found = pin(_star_links(open_groups, sets, seed))
+        found = pin(_star_links(open_groups, sets, turn))
         links = links.unionByName(found)
         components = connected(links)
-        if found.count() < SETTLED * number or not number:
+        if not number or turn and found.count() < SETTLED * number:
             break
     links = links.unionByName(_open_links(pin(_open_groups(groups, components)), sets))
     named = members.join(connected(links), "rep", "left").select("id", F.coalesce("component", "rep").alias("component"))
