@@ -8,6 +8,8 @@ gathered whole into one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +22,13 @@ def latest_per_key(df: DataFrame, key: Cols, order: str) -> DataFrame:
 
     The maximum is a partial (map-side) aggregate, and the join back is an equi-join
     on ``key + [order]``, so a key with many rows is spread over its distinct values.
-    Rows with a null ``order`` never qualify.
+    Rows with a null ``order`` never qualify; rows with a null in their key form a group.
     """
-    key = list(key)
+    both = [*key, order]
     latest = df.where(F.col(order).isNotNull()).groupBy(*key).agg(F.max(order).alias(order))
-    return df.join(latest, key + [order], "inner")
+    latest = latest.select(*[F.col(c).alias(f"_latest_{c}") for c in both])
+    same = reduce(and_, (df[c].eqNullSafe(latest[f"_latest_{c}"]) for c in both))
+    return df.join(latest, same, "left_semi")
 
 
 def top_k_per_group(df: DataFrame, group: Cols, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -12,27 +12,26 @@ from dosewise.functions import ratio
 from dosewise.plans import facts
 from dosewise.plans.logistics import session_utilization
 
-# Relative standard deviation asked of the HyperLogLog++ sketches (2^14 registers per group).
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the registers of a HyperLogLog sketch; 14 gives errors of about 1%.
+LG_REGISTERS = 14
 QUANTILES: tuple[float, ...] = (0.5, 0.9, 0.99)
 # Relative rank error allowed for the quantile sketch.
 QUANTILE_ACCURACY = 10_000
 
 
-def _distinct_patients(rsd: float) -> F.Column:
-    """HyperLogLog++ estimate of distinct patients, sketched over a 64-bit fingerprint of
-    the id (fixed-width input, hashed again by the sketch)."""
-    return F.approx_count_distinct(F.xxhash64("patient_id"), rsd)
+def _distinct_patients(lg_registers: int) -> F.Column:
+    """Estimated number of distinct patients; exact sketches are kept while a group is small."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(lg_registers)))
 
 
-def approx_patients_per_type(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_patients_per_type(t: Tables, lg_registers: int = LG_REGISTERS) -> DataFrame:
     """Approximate distinct patients dosed with each known vaccine type."""
     return facts.typed_doses(t, distinct=False).groupBy("type_id").agg(
-        _distinct_patients(rsd).cast("double").alias("patients_estimate")
+        _distinct_patients(lg_registers).cast("double").alias("patients_estimate")
     )
 
 
-def approx_symptom_frequency(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_symptom_frequency(t: Tables, lg_registers: int = LG_REGISTERS) -> DataFrame:
     """Symptom frequency per type from approximate distinct counts.
 
     No exact distinct count is taken: diagnoses are reduced to the last report per
@@ -46,8 +45,8 @@ def approx_symptom_frequency(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
         F.max("diagnosed_on").alias("last_report")
     )
     hits = doses.join(last, "patient_id").where(F.col("last_report") >= F.col("session_date"))
-    reports = hits.groupBy("type_id", "symptom").agg(_distinct_patients(rsd).alias("reports"))
-    totals = doses.groupBy("type_id").agg(_distinct_patients(rsd).alias("patients"))
+    reports = hits.groupBy("type_id", "symptom").agg(_distinct_patients(lg_registers).alias("reports"))
+    totals = doses.groupBy("type_id").agg(_distinct_patients(lg_registers).alias("patients"))
     out = reports.join(totals, "type_id")
     return out.select("type_id", "symptom", F.least(ratio("reports", "patients"), F.lit(1.0)).alias("frequency"))
 

@@ -21,12 +21,6 @@ def patient_age_groups(t: Tables, as_of: dt.date | str = AS_OF) -> DataFrame:
     return p.withColumn("age_group", age_group(age_in_years("birthday", as_of)))
 
 
-def _typed_attendance(t: Tables) -> DataFrame:
-    """Distinct attendance rows with the type of their session's batch (null if none)."""
-    sess = facts.sessions(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
-    return facts.attendance_rows(t).join(sess.select(*facts.SESSION_KEY, "type_id"), facts.SESSION_KEY, "left")
-
-
 def dose_pairs(t: Tables) -> DataFrame:
     """Each patient's doses side by side as ordered pairs of dates with their types.
 
@@ -155,7 +149,7 @@ def coverage_by_gender(t: Tables) -> DataFrame:
 
 
 def overdue_second_doses(t: Tables, as_of: dt.date | str = AS_OF, interval_days: int = 42) -> DataFrame:
-    """Patients due a further dose: by ``as_of`` they have one dose date only, at least
+    """Registered patients due a further dose: by ``as_of`` they have one dose date only, at least
     ``interval_days`` days back, from a vaccine type that needs two or more doses.
 
     One row per (patient, type of that dose). Every attendance row dated up to ``as_of``
@@ -174,7 +168,8 @@ def overdue_second_doses(t: Tables, as_of: dt.date | str = AS_OF, interval_days:
     )
     due = per.where((F.col("first_dose") == F.col("_last")) & (F.col("first_dose") <= F.date_sub(day, interval_days)))
     needs = t.vaccine_type.where(F.col("doses") >= 2).select("type_id", F.col("doses").alias("doses_required"))
-    return due.select("patient_id", F.explode("_types").alias("type_id"), "first_dose").join(
+    known = due.join(t.patient.select("patient_id"), "patient_id", "left_semi")
+    return known.select("patient_id", F.explode("_types").alias("type_id"), "first_dose").join(
         needs, "type_id", "inner"
     ).select(
         "patient_id", "type_id", "first_dose", "doses_required",
@@ -258,7 +253,7 @@ def doses_by_age_group_and_month(t: Tables, as_of: dt.date | str = AS_OF) -> Dat
     from dosewise.operators import unique_attribute
 
     groups = unique_attribute(patient_age_groups(t, as_of).select("patient_id", "age_group"), "patient_id", "age_group")
-    d = facts.doses(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "left").join(groups, "patient_id", "inner")
+    d = facts.dose_types(t).join(groups, "patient_id", "inner")
     return d.groupBy(F.trunc("session_date", "month").alias("month"), "type_id", "age_group").agg(
         F.count(F.lit(1)).alias("doses"), F.count_distinct("patient_id").alias("patients")
     )
@@ -266,7 +261,7 @@ def doses_by_age_group_and_month(t: Tables, as_of: dt.date | str = AS_OF) -> Dat
 
 def daily_doses_by_type(t: Tables) -> DataFrame:
     """Doses per day and vaccine type, with the number of stations that gave them."""
-    d = facts.doses(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
+    d = facts.dose_types(t)
     return d.groupBy("session_date", "type_id").agg(
         F.count(F.lit(1)).alias("doses"), F.count_distinct("station").alias("stations")
     )
@@ -386,7 +381,7 @@ ty AS (SELECT DISTINCT a.patient_id, b.type_id FROM a
 SELECT p.patient_id, ty.type_id, p.first_dose, v.doses AS doses_required,
        CAST(DATE '2021-06-01' - p.first_dose AS INTEGER) AS days_since_first
 FROM per p JOIN ty USING (patient_id) JOIN vaccine_type v ON v.type_id = ty.type_id
-WHERE v.doses >= 2
+WHERE v.doses >= 2 AND p.patient_id IN (SELECT patient_id FROM patient)
 """
 
 PATIENTS_WITHOUT_DOSES_SQL = """

@@ -36,9 +36,19 @@ def doses(t: Tables, distinct: bool = True) -> DataFrame:
     return rows.join(sessions(t), SESSION_KEY, "inner")
 
 
-def batch_types(t: Tables) -> DataFrame:
-    """batch_id -> type_id, amount (batch ids are unique)."""
-    return t.batch.select("batch_id", "type_id", "amount")
+def typed_sessions(t: Tables) -> DataFrame:
+    """Sessions with the vaccine type of their batch; type_id is null when the batch is unknown.
+
+    Sessions are few beside doses. Looking up their batches first means that doses are
+    joined once, on their session, and never shuffled by batch or type.
+    """
+    return sessions(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
+
+
+def dose_types(t: Tables, distinct: bool = True) -> DataFrame:
+    """Doses with batch and type: session_date, station, patient_id, batch_id, type_id (null if unknown)."""
+    rows = attendance_rows(t) if distinct else t.attendance.select("session_date", "station", "patient_id")
+    return rows.join(typed_sessions(t), SESSION_KEY, "inner")
 
 
 def dose_facts(t: Tables) -> DataFrame:
@@ -47,22 +57,24 @@ def dose_facts(t: Tables) -> DataFrame:
     type_id is null when the batch is unknown, doses_required when the type is unknown.
     """
     types = t.vaccine_type.select("type_id", F.col("doses").alias("doses_required"))
-    return (
-        doses(t)
-        .join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
-        .join(types, "type_id", "left")
-        .select("session_date", "station", "patient_id", "batch_id", "type_id", "doses_required")
+    held = typed_sessions(t).join(types, "type_id", "left")
+    return attendance_rows(t).join(held, SESSION_KEY, "inner").select(
+        "session_date", "station", "patient_id", "batch_id", "type_id", "doses_required"
     )
 
 
 def typed_doses(t: Tables, distinct: bool = True) -> DataFrame:
     """Doses whose batch is known: session_date, station, patient_id, batch_id, type_id."""
-    return doses(t, distinct).join(t.batch.select("batch_id", "type_id"), "batch_id", "inner")
+    known = sessions(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "inner")
+    rows = attendance_rows(t) if distinct else t.attendance.select("session_date", "station", "patient_id")
+    return rows.join(known, SESSION_KEY, "inner")
 
 
 def listed_type_doses(t: Tables, distinct: bool = True) -> DataFrame:
     """Doses whose type is listed in vaccine_type."""
-    return typed_doses(t, distinct).join(t.vaccine_type.select("type_id").distinct(), "type_id", "left_semi")
+    listed = typed_sessions(t).join(t.vaccine_type.select("type_id").distinct(), "type_id", "left_semi")
+    rows = attendance_rows(t) if distinct else t.attendance.select("session_date", "station", "patient_id")
+    return rows.join(listed, SESSION_KEY, "inner")
 
 
 def valid_diagnoses(t: Tables, distinct: bool = True) -> DataFrame:

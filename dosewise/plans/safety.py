@@ -110,7 +110,7 @@ def critical_case_doses(t: Tables, after: dt.date | str = "2021-05-10") -> DataF
 
 def critical_cases_by_station(t: Tables) -> DataFrame:
     """Per (station, type), patients dosed there who later had a critical diagnosis."""
-    d = facts.doses(t, distinct=False).join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
+    d = facts.dose_types(t, distinct=False)
     firsts = d.groupBy("station", "type_id", "patient_id").agg(F.min("session_date").alias("first_dose"))
     last = facts.critical_diagnoses(t, distinct=False).groupBy("patient_id").agg(F.max("diagnosed_on").alias("last_report"))
     hits = firsts.join(last, "patient_id", "inner").where(F.col("last_report") >= F.col("first_dose"))

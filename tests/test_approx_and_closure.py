@@ -7,10 +7,11 @@ import os
 from collections import defaultdict, deque
 
 import duckdb
+from pyspark.sql import functions as F
 
 from dosewise import jobs
 from dosewise.catalog import Tables, table_path
-from dosewise.plans import safety, staffing
+from dosewise.plans import approx, safety, staffing
 
 
 def test_approx_patients_per_type(spark, data_dir):
@@ -92,3 +93,10 @@ def test_contact_closure_matches_brute_force(spark, data_dir):
     got = {r["person_id"]: r["hops"] for r in staffing.contact_closure(t, worker).collect()}
     assert got == brute_force_closure(t, worker, "2021-05-05", "2021-05-15", 3)
     assert got
+
+
+def test_distinct_patients_of_small_groups(spark):
+    """Five patients each in thousands of groups: every estimate rounds to five."""
+    ids = spark.range(50_000).select((F.col("id") / 5).cast("long").alias("g"), F.concat(F.lit("p"), F.col("id")).alias("patient_id"))
+    counts = ids.unionByName(ids).groupBy("g").agg(approx._distinct_patients(approx.LG_REGISTERS).alias("n"))
+    assert counts.count() == 10_000 and counts.where("n != 5").count() == 0

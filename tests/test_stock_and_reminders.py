@@ -24,6 +24,7 @@ def campaign(spark) -> Tables:
         "vaccination": [
             (D(2021, 3, 1), "S1", "B1"), (D(2021, 3, 1), "S2", "B2"),
             (D(2021, 4, 1), "S1", "B1"), (D(2021, 7, 1), "S1", "B1"), (D(2021, 4, 10), "S3", "B9"),
+            (D(2021, 3, 2), "S1", "B3"),
         ],
         "attendance": [
             (D(2021, 3, 1), "S1", "P1"), (D(2021, 3, 1), "S1", "P1"),   # P1: one V1 dose, repeated row
@@ -33,7 +34,9 @@ def campaign(spark) -> Tables:
             (D(2021, 5, 1), "S1", "P5"),                                # P5: too recent
             (D(2021, 4, 10), "S3", "P6"),                               # P6: batch unknown
             (D(2021, 3, 1), "S1", "P7"), (D(2021, 3, 1), "S2", "P7"),   # P7: two types on one date
+            (D(2021, 3, 2), "S1", "P8"),                                # P8: not a registered patient
         ],
+        "patient": [(f"P{i}", f"Patient {i}", None, None) for i in range(1, 8)],
     }
     return Tables({name: spark.createDataFrame(data, RAW_SCHEMAS[name]) for name, data in rows.items()})
 
