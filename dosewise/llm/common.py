@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dosewise.sources import new_run_dir
+
 # Rows a table may have to be broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -27,3 +29,10 @@ def small_enough(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     narrow tables this way: the bound on bytes is the bound on rows times their width.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Cuts lineage like a checkpoint, but as compressed Parquet in the shared folder."""
+    path = f"{new_run_dir(df.sparkSession, 'text')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dosewise.llm.common import stored
 from dosewise.llm.pretokens import units
-from dosewise.sources import pin
 
 SENT_ROWS = 400_000  # most frequent pre-tokens that every Python worker gets with their counts
 
@@ -76,7 +76,7 @@ def token_counts(
                 yield pa.RecordBatch.from_arrays([*part.columns, pieces], names=["unit", "n", "pieces"])
 
     distinct = texts.select("text").mapInArrow(frequencies, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
-    counted = pin(distinct.mapInArrow(encoded, "unit string, n long, pieces long"))
+    counted = stored(distinct.mapInArrow(encoded, "unit string, n long, pieces long"), "pre_tokens")
 
     # The least frequency, as a power of two, that at most `sent_rows` pre-tokens reach.
     level = F.floor(F.log2("n")).cast("int")
@@ -106,8 +106,8 @@ def token_counts(
                     names=["id", "n_bytes", "known", "rare", "times"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    rows = pin(texts.select("id", "text", F.octet_length("text").cast("long").alias("n_bytes")).mapInArrow(
-        summed, f"id {kind}, n_bytes long, known long, rare array<string>, times array<long>"))
+    rows = stored(texts.select("id", "text", F.octet_length("text").cast("long").alias("n_bytes")).mapInArrow(
+        summed, f"id {kind}, n_bytes long, known long, rare array<string>, times array<long>"), "documents")
     rare = rows.select("id", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("id", F.col("r.rare").alias("unit"), F.col("r.times").alias("times"))
     pieces = counted.where(level < lowest).select("unit", "pieces")
     joined = rare.join(pieces, "unit").select("id", (F.col("times") * F.col("pieces")).alias("known"))
