@@ -198,7 +198,7 @@ def _open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("rep")).alias("print"))
     once = held.where("low < high").groupBy("low", "high", "members", "print").agg(F.min("signature").alias("signature"))
-    return named.join(once.select("signature"), "signature")
+    return named.join(once, "signature", "left_semi")
 
 
 def _star_links(open_groups: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
