@@ -6,21 +6,32 @@ folder (``spark.checkpoint.dir``) and return what was stored.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.catalog import Tables
 from dosewise.plans import approx, coverage, facts, logistics, quality, safety, staffing
-from dosewise.sources import new_run_dir, with_row_index, write_version
+from dosewise.sources import new_run_dir, read_version, with_row_index, work_dir, write_version
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables.open(spark, root)
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = write_version(df, f"{new_run_dir(spark, 'derived')}/{name}")
-    return spark.read.parquet(path)
+def _derived_dir(spark: SparkSession, root: str, name: str) -> str:
+    campaign = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/derived/{campaign}/{name}"
+
+
+def derived_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A derived table as the last finished job stored it, or None if no job has.
+
+    The names are ``dose_facts``, ``patient_symptoms``, ``patient_vaccine_info`` and
+    ``clean_diagnoses_report``.
+    """
+    return read_version(spark, _derived_dir(spark, root, name))
 
 
 def traced_worker(t: Tables) -> str | None:
@@ -34,17 +45,17 @@ def traced_worker(t: Tables) -> str | None:
 
 # Facts and derived tables
 def dose_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, facts.dose_facts(_t(spark, root)), "dose_facts")
+    return write_version(facts.dose_facts(_t(spark, root)), _derived_dir(spark, root, "dose_facts"))
 
 
 def patient_symptoms(spark: SparkSession, root: str) -> DataFrame:
     rows = safety.patient_symptoms(_t(spark, root))
-    return _store(spark, with_row_index(rows), "patient_symptoms")
+    return write_version(with_row_index(rows), _derived_dir(spark, root, "patient_symptoms"))
 
 
 def dose_pairs(spark: SparkSession, root: str) -> DataFrame:
     rows = coverage.dose_pairs(_t(spark, root))
-    return _store(spark, with_row_index(rows), "patient_vaccine_info")
+    return write_version(with_row_index(rows), _derived_dir(spark, root, "patient_vaccine_info"))
 
 
 # Safety
@@ -290,7 +301,10 @@ def length_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_diagnoses(spark: SparkSession, root: str) -> DataFrame:
-    return quality.clean_diagnoses(_t(spark, root))
+    """Valid diagnoses; how many rows were dropped is stored as ``clean_diagnoses_report``."""
+    t = _t(spark, root)
+    write_version(quality.clean_diagnoses_report(t), _derived_dir(spark, root, "clean_diagnoses_report"))
+    return quality.clean_diagnoses(t)
 
 
 # Approximate analyses
@@ -314,74 +328,80 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Streaming: each job streams one table's files through its report and returns the
-# result once every file present at start has been processed.
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = new_run_dir(spark, f"stream-{name}")
-    return f"{run}/sink", f"{run}/checkpoint"
+# result once every file present at start has been processed. A job called again with the
+# same ``run_dir`` resumes there and reads only new files. Tables that a stream is joined
+# with are computed once per call and stored, not once per micro-batch.
+def _stream_dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str, str]:
+    run = run_dir or new_run_dir(spark, f"stream-{name}")
+    return f"{run}/sink", f"{run}/checkpoint", f"{run}/static"
 
 
-def stream_daily_doses(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_doses(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     from dosewise.streaming import jobs as s
 
-    sink, ck = _stream_dirs(spark, "daily-doses")
+    sink, ck, _ = _stream_dirs(spark, "daily-doses", run_dir)
     s.run_changelog(s.daily_dose_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance")), sink, ck)
     return s.daily_doses(spark, sink)
 
 
-def stream_cumulative_vaccinated(spark: SparkSession, root: str) -> DataFrame:
+def stream_cumulative_vaccinated(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     from dosewise.streaming import jobs as s
 
-    sink, ck = _stream_dirs(spark, "cumulative-vaccinated")
+    sink, ck, _ = _stream_dirs(spark, "cumulative-vaccinated", run_dir)
     s.run_changelog(s.first_dose_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance")), sink, ck)
     return s.cumulative_vaccinated(spark, sink)
 
 
-def stream_batch_location(spark: SparkSession, root: str) -> DataFrame:
+def stream_batch_location(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     from dosewise.streaming import jobs as s
 
-    sink, ck = _stream_dirs(spark, "batch-location")
+    sink, ck, _ = _stream_dirs(spark, "batch-location", run_dir)
     s.run_changelog(s.batch_location_updates(s.read_stream(spark, f"{root}/transport.parquet", "transport")), sink, ck)
     return s.batch_locations(spark, sink)
 
 
-def stream_stock_balance(spark: SparkSession, root: str) -> DataFrame:
+def stream_stock_balance(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     from dosewise.streaming import jobs as s
 
     t = _t(spark, root)
-    sink, ck = _stream_dirs(spark, "stock-balance")
-    s.run_changelog(s.stock_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance"), t), sink, ck)
+    sink, ck, static = _stream_dirs(spark, "stock-balance", run_dir)
+    sessions = write_version(facts.sessions(t), f"{static}/sessions")
+    s.run_changelog(s.stock_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance"), sessions), sink, ck)
     return s.stock_by_station(spark, sink, t)
 
 
-def stream_symptom_frequency(spark: SparkSession, root: str) -> DataFrame:
+def stream_symptom_frequency(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     from dosewise.streaming import jobs as s
 
     t = _t(spark, root)
-    sink, ck = _stream_dirs(spark, "symptom-frequency")
-    s.run_changelog(s.symptom_report_updates(s.read_stream(spark, f"{root}/diagnosis.parquet", "diagnosis"), t), sink, ck)
+    sink, ck, static = _stream_dirs(spark, "symptom-frequency", run_dir)
+    first_doses = write_version(s.first_doses(t), f"{static}/first_doses")
+    reports = s.symptom_report_updates(s.read_stream(spark, f"{root}/diagnosis.parquet", "diagnosis"), t.symptom, first_doses)
+    s.run_changelog(reports, sink, ck)
     return s.symptom_frequency(spark, sink, t)
 
 
-def stream_critical_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_critical_alerts(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     from dosewise.streaming import jobs as s
 
     t = _t(spark, root)
-    sink, ck = _stream_dirs(spark, "critical-alerts")
-    s.run_files(s.critical_alerts(s.read_stream(spark, f"{root}/diagnosis.parquet", "diagnosis"), t), sink, ck)
+    sink, ck, static = _stream_dirs(spark, "critical-alerts", run_dir)
+    doses = write_version(facts.doses(t), f"{static}/doses")
+    s.run_files(s.critical_alerts(s.read_stream(spark, f"{root}/diagnosis.parquet", "diagnosis"), t.symptom, doses), sink, ck)
     return spark.read.parquet(sink).select(*s.ALERT_COLS)
 
 
-def stream_attendance_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def stream_attendance_quarantine(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Attendance with its status; each status has a folder of its own, ``valid`` being the clean table."""
     from dosewise.streaming import jobs as s
 
     t = _t(spark, root)
-    run = new_run_dir(spark, "stream-attendance-quarantine")
-    source = f"{root}/attendance.parquet"
-    valid = s.attendance_status(s.read_stream(spark, source, "attendance"), t)
-    s.run_files(valid.where(F.col("status") == "valid"), f"{run}/clean", f"{run}/checkpoint-clean")
-    rejected = s.attendance_status(s.read_stream(spark, source, "attendance"), t)
-    s.run_files(rejected.where(F.col("status") != "valid"), f"{run}/quarantine", f"{run}/checkpoint-quarantine")
-    return spark.read.parquet(f"{run}/clean").unionByName(spark.read.parquet(f"{run}/quarantine"))
+    sink, ck, static = _stream_dirs(spark, "attendance-quarantine", run_dir)
+    patients = write_version(t.patient.select("patient_id").distinct(), f"{static}/patients")
+    sessions = write_version(t.vaccination.select(*facts.SESSION_KEY).distinct(), f"{static}/sessions")
+    rows = s.attendance_status(s.read_stream(spark, f"{root}/attendance.parquet", "attendance"), patients, sessions)
+    s.run_files(rows, sink, ck, partition_by="status")
+    return spark.read.parquet(sink).select("session_date", "station", "patient_id", "status")
 
 
 # The registry's scripts

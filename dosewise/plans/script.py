@@ -164,7 +164,7 @@ def run_analysis_script(t: Tables, out_dir: str, worker: str | None = None,
         reports["trace_contacts"] = staffing.trace_contacts(t, worker)
     written = {}
     for name, df in {**derived, **reports}.items():
-        written[name] = spark.read.parquet(write_version(df, f"{out_dir}/{name}"))
+        written[name] = write_version(df, f"{out_dir}/{name}")
     return row_counts(written, "output")
 
 

@@ -124,12 +124,48 @@ def trace_contacts_paired(
     return trace_contacts(t, worker, start, end, paired=True)
 
 
+def _people_met(signatures: DataFrame, slots: DataFrame) -> DataFrame:
+    """How many people have a slot on one of ``days`` at one of ``places``, per signature.
+
+    People are counted per station and set of weekdays, and these counts are added up over
+    the stations of a signature. That counts a person once for each of them, so those met at
+    several stations are taken off again. They are found by pairs of stations: ``n`` stations
+    make ``n (n - 1) / 2`` pairs, from which ``n - 1`` follows.
+    """
+    at = slots.groupBy("person_id", "station").agg(F.array_sort(F.collect_set("weekday")).alias("on"))
+    groups = at.groupBy("station", "on").agg(F.count(F.lit(1)).alias("people"))
+    spread = signatures.select("days", "places", F.explode("places").alias("station"))
+    per_station = spread.select("days", "station").distinct().join(groups, "station").where(
+        F.arrays_overlap("days", "on")
+    ).groupBy("days", "station").agg(F.sum("people").alias("people"))
+    total = spread.join(per_station, ["days", "station"]).select("days", "places", "people")
+
+    movers = at.where(F.col("station").isNotNull()).groupBy("person_id").agg(
+        F.array_sort(F.collect_list(F.struct("station", "on"))).alias("seen")
+    ).where(F.size("seen") > 1).groupBy("seen").agg(F.count(F.lit(1)).alias("people"))
+    mover_pairs = movers.select("seen", "people", F.explode("seen").alias("a")).select(
+        "seen", "people", "a", F.explode("seen").alias("b")
+    ).where("a.station < b.station").select(
+        "seen", "people", F.col("a.station").alias("one"), F.col("b.station").alias("other"),
+        F.col("a.on").alias("on_one"), F.col("b.on").alias("on_other"))
+    asked_pairs = spread.where(F.size("places") > 1).withColumnRenamed("station", "one").select(
+        "days", "places", "one", F.explode("places").alias("other")
+    ).where("one < other")
+    again = asked_pairs.join(mover_pairs, ["one", "other"]).where(
+        F.arrays_overlap("days", "on_one") & F.arrays_overlap("days", "on_other")
+    ).groupBy("days", "places", "seen").agg(F.count(F.lit(1)).alias("pairs"), F.first("people").alias("people"))
+    repeats = F.round((F.sqrt(8 * F.col("pairs") + 1) - 1) / 2).cast("bigint")
+    return total.unionByName(again.select("days", "places", (-F.col("people") * repeats).alias("people"))).groupBy(
+        "days", "places"
+    ).agg(F.sum("people").alias("people"))
+
+
 def contacts_per_staff(t: Tables, start: dt.date | str = TRACE_START, end: dt.date | str = TRACE_END) -> DataFrame:
     """For every staff member with shifts, how many co-workers and patients they may have met.
 
     Staff with the same weekday set and station set have the same contacts, so contacts
-    are counted once per distinct (weekday set, station set) signature over the grid of
-    slots it spans, then handed back to each staff member.
+    are counted once per distinct (weekday set, station set) signature, then handed back to
+    each staff member. A busy station adds a few counts to a signature, not all its people.
     """
     known_staff = t.staff.select("staff_id").distinct()
     shifts = t.shift.select("staff_id", "weekday", "station").distinct().join(known_staff, "staff_id", "left_semi")
@@ -137,24 +173,18 @@ def contacts_per_staff(t: Tables, start: dt.date | str = TRACE_START, end: dt.da
         F.array_sort(F.collect_set("weekday")).alias("days"), F.array_sort(F.collect_set("station")).alias("places")
     )
     signatures = sig.select("days", "places").distinct()
-    grid = signatures.select("days", "places", F.explode("days").alias("weekday")).select(
-        "days", "places", "weekday", F.explode("places").alias("station")
-    )
     staff_slots = shifts.select("weekday", "station", F.col("staff_id").alias("person_id"))
     patients = t.patient.select("patient_id").distinct()
     patient_slots = _dose_slots(t, start, end).join(patients, "patient_id", "left_semi").select(
         "weekday", "station", F.col("patient_id").alias("person_id")
     )
     sig_key = ["days", "places"]
-    met_staff = grid.join(staff_slots, ["weekday", "station"]).select(*sig_key, "person_id").distinct()
-    met_patients = grid.join(patient_slots, ["weekday", "station"]).select(*sig_key, "person_id").distinct()
-    counts = met_staff.groupBy(*sig_key).agg(F.count(F.lit(1)).alias("_staff")).join(
-        met_patients.groupBy(*sig_key).agg(F.count(F.lit(1)).alias("_patients")), sig_key, "full"
-    )
-    out = sig.join(counts, sig_key, "left")
+    met_staff = _people_met(signatures, staff_slots).withColumnRenamed("people", "_staff")
+    met_patients = _people_met(signatures, patient_slots).withColumnRenamed("people", "_patients")
+    out = sig.join(met_staff, sig_key, "left").join(met_patients, sig_key, "left")
     return out.select(
         "staff_id",
-        (F.coalesce("_staff", F.lit(0)) - 1).cast("bigint").alias("staff_contacts"),
+        F.greatest(F.coalesce("_staff", F.lit(0)) - 1, F.lit(0)).cast("bigint").alias("staff_contacts"),  # without themselves
         F.coalesce("_patients", F.lit(0)).cast("bigint").alias("patient_contacts"),
     )
 

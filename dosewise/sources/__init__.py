@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from dosewise.catalog import RAW_SCHEMAS, TABLE_NAMES, Tables, read_table, table_path
 
 __all__ = [
     "RAW_SCHEMAS", "TABLE_NAMES", "Tables", "read_table", "table_path",
-    "work_dir", "new_run_dir", "write_version", "pin", "with_row_index", "append_table",
+    "work_dir", "new_run_dir", "write_version", "read_version", "pin", "with_row_index", "append_table",
     "create_tables", "jdbc_options", "read_jdbc",
 ]
 
@@ -44,16 +45,27 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
-    """Replace a derived table by writing a new version beside the old ones.
+def write_version(df: DataFrame, table_dir: str) -> DataFrame:
+    """Replaces a derived table by writing a new version beside the old ones, and returns it.
 
-    Nothing is deleted: each call writes ``<table_dir>/version=<time>-<id>`` and returns
-    its path, which readers take as the current table.
+    Nothing is deleted. A version counts once its name is recorded under
+    ``<table_dir>/complete``, which happens after its last row is stored.
     """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{table_dir.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").format(fmt).save(path)
-    return path
+    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(f"{table_dir}/rows/{version}")
+    spark.range(1, numPartitions=1).select(F.lit(version).alias("version")).write.parquet(f"{table_dir}/complete/{version}")
+    return spark.read.parquet(f"{table_dir}/rows/{version}")
+
+
+def read_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest complete version of a derived table, or None if there is none."""
+    try:
+        newest = spark.read.schema("version string").parquet(f"{table_dir}/complete/*").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+    return spark.read.parquet(f"{table_dir}/rows/{newest}") if newest else None
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

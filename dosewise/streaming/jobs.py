@@ -64,12 +64,15 @@ def run_changelog(df: DataFrame, sink: str, checkpoint: str, available_now: bool
     _run(writer, available_now)
 
 
-def run_files(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> None:
-    """Runs an append-mode streaming plan into Spark's exactly-once Parquet file sink."""
+def run_files(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True, partition_by: str | None = None) -> None:
+    """Runs an append-mode streaming plan into Spark's exactly-once Parquet file sink.
+
+    ``partition_by`` gives each value of a column a folder of its own.
+    """
     writer = df.writeStream.outputMode("append").format("parquet").option("path", sink).option(
         "checkpointLocation", checkpoint
     )
-    _run(writer, available_now)
+    _run(writer.partitionBy(partition_by) if partition_by else writer, available_now)
 
 
 def _run(writer, available_now: bool) -> None:
@@ -148,9 +151,10 @@ def batch_locations(spark: SparkSession, sink: str) -> DataFrame:
 
 
 # Stock balance per station
-def stock_updates(attendance: DataFrame, t: Tables) -> DataFrame:
+def stock_updates(attendance: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Doses given per station and batch; ``sessions`` are distinct."""
     rows = attendance.dropDuplicates(["session_date", "station", "patient_id"])
-    used = rows.join(facts.sessions(t), facts.SESSION_KEY, "inner")
+    used = rows.join(sessions, facts.SESSION_KEY, "inner")
     return used.groupBy("station", "batch_id").agg(F.count(F.lit(1)).alias("given"))
 
 
@@ -166,15 +170,18 @@ def stock_by_station(spark: SparkSession, sink: str, t: Tables) -> DataFrame:
 
 
 # Symptom frequency per vaccine type
-def symptom_report_updates(diagnosis: DataFrame, t: Tables) -> DataFrame:
+def first_doses(t: Tables) -> DataFrame:
+    """The date of each patient's first dose of each listed vaccine type."""
+    doses = facts.listed_type_doses(t, distinct=False)
+    return doses.groupBy("type_id", "patient_id").agg(F.min("session_date").alias("first_dose"))
+
+
+def symptom_report_updates(diagnosis: DataFrame, symptoms: DataFrame, firsts: DataFrame) -> DataFrame:
     """Distinct reporting patients per (type, symptom), counted as diagnoses arrive."""
     dx = diagnosis.select("patient_id", "symptom", parse_date_cell("diagnosed_on").alias("diagnosed_on")).where(
         F.col("patient_id").isNotNull() & F.col("symptom").isNotNull() & F.col("diagnosed_on").isNotNull()
     )
-    listed = dx.join(t.symptom.select("symptom").distinct(), "symptom", "left_semi")
-    firsts = facts.listed_type_doses(t, distinct=False).groupBy("type_id", "patient_id").agg(
-        F.min("session_date").alias("first_dose")
-    )
+    listed = dx.join(symptoms.select("symptom"), "symptom", "left_semi")
     hits = listed.join(firsts, "patient_id", "inner").where(F.col("diagnosed_on") >= F.col("first_dose"))
     reporters = hits.select("type_id", "symptom", "patient_id").dropDuplicates(["type_id", "symptom", "patient_id"])
     return reporters.groupBy("type_id", "symptom").agg(F.count(F.lit(1)).alias("reports"))
@@ -195,26 +202,27 @@ def symptom_frequency(spark: SparkSession, sink: str, t: Tables) -> DataFrame:
 ALERT_COLS = ["patient_id", "symptom", "diagnosed_on", "session_date", "station", "batch_id"]
 
 
-def critical_alerts(diagnosis: DataFrame, t: Tables) -> DataFrame:
+def critical_alerts(diagnosis: DataFrame, symptoms: DataFrame, doses: DataFrame) -> DataFrame:
     """One alert row per new critical diagnosis and each dose given on or before it."""
     dx = diagnosis.select("patient_id", "symptom", parse_date_cell("diagnosed_on").alias("diagnosed_on")).where(
         F.col("patient_id").isNotNull() & F.col("symptom").isNotNull() & F.col("diagnosed_on").isNotNull()
     )
-    critical = t.symptom.where(F.col("criticality") == 1).select("symptom").distinct()
+    critical = symptoms.where(F.col("criticality") == 1).select("symptom")
     alerts = dx.join(critical, "symptom", "left_semi").dropDuplicates(["patient_id", "symptom", "diagnosed_on"])
-    doses = facts.doses(t).select(
-        F.col("patient_id").alias("_pid"), "session_date", "station", "batch_id"
-    )
+    doses = doses.select(F.col("patient_id").alias("_pid"), "session_date", "station", "batch_id")
     cond = (F.col("patient_id") == F.col("_pid")) & (F.col("session_date") <= F.col("diagnosed_on"))
     return alerts.join(doses, cond, "left").select(*ALERT_COLS)
 
 
 # Attendance validation
-def attendance_status(attendance: DataFrame, t: Tables) -> DataFrame:
-    """Each new distinct attendance row with status valid, unknown_patient or unknown_session."""
+def attendance_status(attendance: DataFrame, patients: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each new distinct attendance row with status valid, unknown_patient or unknown_session.
+
+    ``patients`` holds the distinct known ids, ``sessions`` the distinct dates and stations.
+    """
     rows = attendance.dropDuplicates(["session_date", "station", "patient_id"])
-    people = t.patient.select("patient_id").distinct().withColumn("_known_patient", F.lit(True))
-    sess = t.vaccination.select("session_date", "station").distinct().withColumn("_known_session", F.lit(True))
+    people = patients.withColumn("_known_patient", F.lit(True))
+    sess = sessions.withColumn("_known_session", F.lit(True))
     flagged = rows.join(people, "patient_id", "left").join(sess, facts.SESSION_KEY, "left")
     status = (
         F.when(F.col("_known_patient").isNull(), "unknown_patient")

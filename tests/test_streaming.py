@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dosewise import jobs
 from dosewise.catalog import Tables
-from dosewise.plans import coverage, logistics, safety
+from dosewise.plans import coverage, facts, logistics, safety
 from dosewise.streaming import jobs as s
 
 from compare import assert_same, duck, spark_rows, sql_rows
@@ -76,14 +76,14 @@ def test_batch_location_resume(spark, odd):
 def test_stock_balance_resume(spark, odd):
     tmp = tempfile.mkdtemp(prefix="stream-test-")
     t = Tables.open(spark, odd)
-    _, sink = _resume(spark, "attendance", lambda df: s.stock_updates(df, t), odd, tmp)
+    _, sink = _resume(spark, "attendance", lambda df: s.stock_updates(df, facts.sessions(t)), odd, tmp)
     assert_same(spark_rows(s.stock_by_station(spark, sink, t)), sql_rows(duck(odd), logistics.STOCK_BY_STATION_SQL))
 
 
 def test_symptom_frequency_resume(spark, odd):
     tmp = tempfile.mkdtemp(prefix="stream-test-")
     t = Tables.open(spark, odd)
-    _, sink = _resume(spark, "diagnosis", lambda df: s.symptom_report_updates(df, t), odd, tmp)
+    _, sink = _resume(spark, "diagnosis", lambda df: s.symptom_report_updates(df, t.symptom, s.first_doses(t)), odd, tmp)
     assert_same(spark_rows(s.symptom_frequency(spark, sink, t)), sql_rows(duck(odd), safety.SYMPTOM_FREQUENCY_SQL))
 
 
@@ -92,5 +92,18 @@ def test_symptom_frequency_resume(spark, odd):
     ("stream_attendance_quarantine", s.ATTENDANCE_STATUS_SQL),
     ("stream_daily_doses", s.DAILY_DOSES_SQL),
 ])
-def test_stream_jobs_match_sql(spark, odd, name, sql):
-    assert_same(spark_rows(getattr(jobs, name)(spark, odd)), sql_rows(duck(odd), sql))
+def test_stream_jobs_resume_in_their_run_folder(spark, odd, name, sql):
+    """A job run on half the rows, then again on all of them with some repeated, ends like one run."""
+    tmp = tempfile.mkdtemp(prefix="stream-test-")
+    t = Tables.open(spark, odd)
+    table = "diagnosis" if name == "stream_critical_alerts" else "attendance"
+    for other in t:
+        if other != table:
+            t[other].write.parquet(f"{tmp}/{other}.parquet")
+    half = F.xxhash64("patient_id") % 2 == 0
+    t[table].where(half).write.parquet(f"{tmp}/{table}.parquet")
+    first = getattr(jobs, name)(spark, tmp, f"{tmp}/run").count()
+    t[table].where(~half | half.isNull()).unionByName(t[table].limit(50)).write.mode("append").parquet(f"{tmp}/{table}.parquet")
+    found = getattr(jobs, name)(spark, tmp, f"{tmp}/run")
+    assert 0 < first < found.count()
+    assert_same(spark_rows(found), sql_rows(duck(odd), sql))
