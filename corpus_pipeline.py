@@ -46,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    coded = bpe.decode(bpe.encode(docs, RANK_FILE), RANK_FILE)
+    coded = bpe.round_trip(docs, RANK_FILE)
     return coded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from dosewise.llm.pretokens import SPLIT, units
-from dosewise.llm.shingles import BYTE_CODE, U64, SpanHashes, mixed
+from dosewise.llm.shingles import BYTE_CODE, U64, SpanHashes, mixed, text_runs
 
 CACHED_UNITS = 250_000  # pieces of text whose ids a Python worker remembers
 ARRAY_BYTES = 32  # longest match that is encoded together with others
-CHUNK_CHARS = 2_000_000  # texts encoded at once
 
 
 class Lookup:
@@ -235,15 +234,20 @@ class Prefixes:
         return out[::-1]
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in runs of about ``CHUNK_CHARS`` characters."""
-    low = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= CHUNK_CHARS:
-            yield texts[low : i + 1]
-            low, size = i + 1, 0
-    yield texts[low:]
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, id_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for texts in text_runs(batch.column(1)):
+            ids = pa.array(vocabulary.encode(texts.to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), ids], names=[id_col, "ids"])
+            at += len(texts)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, at: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+            texts = [vocabulary.decode(ids or b"") for ids in part.column(at).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
 
 
 def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -254,29 +258,27 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
     this is called and sent to the executors.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(rank_file))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for texts in _chunks(batch.column(1).fill_null("").to_pylist()):
-                ids = pa.array(vocabulary.value.encode(texts), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), ids], names=[id_col, "ids"])
-                at += len(texts)
-
     rows = docs.select(id_col, text_col)
-    return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids binary")
+    kind = rows.schema[0].dataType.simpleString()
+    return rows.mapInArrow(lambda batches: _encoded(batches, vocabulary.value, id_col), f"`{id_col}` {kind}, ids binary")
 
 
 def decode(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFrame:
     """Adds ``decoded``, the bytes that the token ids stand for, to the rows of ``encode``."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(Vocabulary.read(rank_file))
     kept = encoded.drop("decoded")
-    at, names = kept.columns.index(ids_col), [*kept.columns, "decoded"]
+    at = kept.columns.index(ids_col)
+    return kept.mapInArrow(
+        lambda batches: _decoded(batches, vocabulary.value, at), StructType([*kept.schema.fields, StructField("decoded", BinaryType())]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                texts = [vocabulary.value.decode(ids or b"") for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=names)
 
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("decoded", BinaryType())]))
+def round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``encode`` with ``decoded``, made from the ids: ``decode(encode(docs))`` in one pass.
+
+    One Python worker does both for its rows, so each task holds the vocabulary once.
+    """
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(rank_file))
+    rows = docs.select(id_col, text_col)
+    kind = rows.schema[0].dataType.simpleString()
+    return rows.mapInArrow(
+        lambda batches: _decoded(_encoded(batches, vocabulary.value, id_col), vocabulary.value, 1), f"`{id_col}` {kind}, ids binary, decoded binary")

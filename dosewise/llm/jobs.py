@@ -41,7 +41,7 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str, rank_file: str = RANK_FILE) -> DataFrame:
     """Encodes every document and decodes it again: token count and digests of ids and bytes."""
-    coded = bpe.decode(bpe.encode(_texts(spark, root), rank_file), rank_file)
+    coded = bpe.round_trip(_texts(spark, root), rank_file)
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 CHUNK_BYTES = 1 << 20  # bytes hashed at once; bounds the working arrays, not the texts
@@ -44,6 +45,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held, at - at[0]
 
 
+def text_runs(texts: pa.Array, size: int = 1_000_000) -> Iterator[pa.Array]:
+    """A text column in runs of rows of about ``size`` bytes; null comes as empty, a longer text ends its run."""
+    texts = texts.fill_null("")
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    run = (np.cumsum(sizes) - sizes) // size
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    for low, high in zip(cuts, cuts[1:]):
+        yield texts.slice(low, high - low)
+
+
 class SpanHashes:
     """Hashes of any spans of some bytes: polynomials in the bytes, read off one running sum."""
 

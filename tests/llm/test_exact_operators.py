@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from dosewise.llm.bpe import Prefixes, Vocabulary, decode, encode
+from dosewise.llm.bpe import Prefixes, Vocabulary, decode, encode, round_trip
 from dosewise.llm.decontamination import benchmark_hits
 from dosewise.llm.exact_dedup import exact_duplicates
 from dosewise.llm.line_dedup import drop_repeated_lines
@@ -140,7 +140,8 @@ def test_bpe_matches_tiktoken_and_decodes(docs, texts, no_docs):
         text = texts[r["doc_id"]] or ""
         assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(r["decoded"]) == text.encode()
-    assert decode(encode(no_docs, RANKS), RANKS).count() == 0
+    assert sorted(round_trip(docs, RANKS).collect()) == sorted(rows)
+    assert decode(encode(no_docs, RANKS), RANKS).count() == round_trip(no_docs, RANKS).count() == 0
 
 
 def test_appending_and_editing_encoded_bytes():
