@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.shingles import text_bytes
+from dosewise.llm.shingles import text_bytes, text_runs
 
 TRAINING_ROWS = 20_000  # labelled documents that terms are learned from, at most
 LEAST_DOCS = 5  # toxic documents that a term must explain
@@ -190,7 +190,7 @@ def score(docs: DataFrame, decoder: Decoder, lexicon: Lexicon, id_col: str = "do
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [lexicon.score(decoder.words(text or "")) for text in batch.column(1).to_pylist()]
+            scores = [lexicon.score(decoder.words(text)) for texts in text_runs(batch.column(1)) for text in texts.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=[id_col, "score"])
 
     rows = docs.select(id_col, text_col)
