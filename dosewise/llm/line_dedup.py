@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.common import ascii_lower
+from dosewise.llm.common import ascii_lower, small_enough
 from dosewise.sources import pin
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -49,8 +49,9 @@ def drop_repeated_lines(
     repeated = (
         keyed.select("_id", F.explode(once).alias("_key"))
         .groupBy("_key").agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
-        .where(F.col("_docs") >= min_docs)
+        .where(F.col("_docs") >= min_docs).select("_key", "_keeper")
     )
+    repeated = small_enough(pin(repeated))  # a line that most documents hold isn't gathered in one task
     found = keyed.select("_id", F.posexplode("_keys").alias("_at", "_key")).where(F.col("_key").isNotNull())
     dropped = (
         found.join(repeated, "_key").where(F.col("_id") != F.col("_keeper"))
