@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.shingles import text_bytes, text_runs
+from dosewise.llm.shingles import text_runs
 
 TRAINING_ROWS = 20_000  # labelled documents that terms are learned from, at most
 LEAST_DOCS = 5  # toxic documents that a term must explain
@@ -31,66 +33,130 @@ STANDS_FOR = {
 _WORD = re.compile(r"[^\W\d_]+")
 _REPEATS = re.compile(r"([a-z])\1\1")
 _SPACED = re.compile(r"(?<!\S)[a-z0-9@$!|](?:[ ._*-][a-z0-9@$!|]){2,}(?!\S)")
-_CODES = np.zeros(256, np.int64)  # a-z are 1 to 26, everything else is a border
-_CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
+_GAPS = " ._*-'"
+ORDER = 5  # letters in the longest n-grams, borders between words included
+_BITS = 12  # of each letter in an n-gram's key
+_LETTER = (1 << _BITS) - 1
+_STATE = (1 << _BITS * (ORDER - 1)) - 1
+_SHORTER = math.log(0.4)  # for each letter that the model has to leave out of what came before
+_UNSEEN = -14.0
 # Log-probabilities of the channel: dropping a letter of a pair, one of a longer run, and a digit or sign.
 _DROP_PAIRED, _DROP_REPEAT, _DROP_OTHER = -6.0, -1.0, -9.0
 
 
-def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log-probabilities of a letter after two others, from the whole texts of all documents.
+def _code(letter: str) -> int:
+    """A letter's number in keys; everything else is a border, 0. Rare scripts share numbers."""
+    return ord(letter) % _LETTER + 1 if letter.isalpha() else 0
 
-    Every task adds up its letter triples and sends the counts; the model has 27 x 27 x 27
-    entries at any size of the corpus.
-    """
+
+@lru_cache(1)
+def _codes() -> np.ndarray:
+    return np.fromiter((_code(chr(c)) for c in range(0x110000)), np.int16, 0x110000)
+
+
+def count_ngrams(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of all letter n-grams of the greatest length; borders in a row count as one."""
+    joined = " ".join(["", *(text or "" for text in texts), " "]).lower()
+    codes = _codes()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
+    codes = codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))]
+    codes = np.append(codes, np.zeros(ORDER - 1, np.int16))
+    keys = np.zeros(len(codes) - ORDER + 1, np.int64)
+    for i in range(ORDER):
+        keys = keys << _BITS | codes[i : i + len(keys)]
+    return np.unique(keys, return_counts=True)
+
+
+class CharacterModel:
+    """Log-probabilities of a letter after those before it, by the longest n-gram that was seen."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.tables = []  # from single letters to the longest n-grams
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        while len(self.tables) < ORDER:
+            shorter, first = np.unique(keys >> _BITS, return_index=True)
+            sums = np.add.reduceat(counts, first) if len(counts) else counts
+            before = np.repeat(sums, np.diff(np.append(first, len(keys))))
+            self.tables.insert(0, (keys, np.log(counts / before).astype(np.float32)))
+            keys, counts = shorter, sums
+        self.after = lru_cache(200_000)(self._after)
+
+    def __getstate__(self):
+        return self.tables
+
+    def __setstate__(self, tables):
+        self.tables = tables
+        self.after = lru_cache(200_000)(self._after)
+
+    def _after(self, key: int) -> float:
+        """Of the last letter in a key, given the others."""
+        for left_out in range(ORDER):
+            keys, scores = self.tables[ORDER - 1 - left_out]
+            wanted = key & ((1 << _BITS * (ORDER - left_out)) - 1)
+            at = keys.searchsorted(wanted)
+            if at < len(keys) and keys[at] == wanted:
+                return float(scores[at]) + left_out * _SHORTER
+        return _UNSEEN
+
+
+def character_model(docs: DataFrame, text_col: str = "text") -> CharacterModel:
+    """Learns from the whole texts of all documents; n-grams are counted on the executors."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(27**3, np.int64)
         for batch in batches:
-            data, _ = text_bytes(batch.column(0))
-            for low in range(0, len(data), 1 << 20):
-                c = _CODES[data[low : low + (1 << 20) + 2]]
-                total += np.bincount((c[:-2] * 27 + c[1:-1]) * 27 + c[2:], minlength=27**3) if len(c) > 2 else 0
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"triple": at.astype(np.int32), "n": total[at]})
+            for texts in text_runs(batch.column(0)):
+                keys, n = count_ngrams(texts.to_pylist())
+                yield pa.RecordBatch.from_pydict({"key": keys, "n": n})
 
-    found = docs.select(text_col).mapInArrow(counts, "triple int, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    total = np.full(27**3, 0.1)
-    total[found.column("triple").to_numpy()] += found.column("n").to_numpy()
-    total = total.reshape(27, 27, 27)
-    return np.log(total / total.sum(axis=2, keepdims=True))
+    found = docs.select(text_col).mapInArrow(counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    return CharacterModel(found.column("key").to_numpy(), found.column("n").to_numpy())
 
 
 class Decoder:
     """Restores disguised words: the likeliest letters behind digits, signs, gaps and repeats."""
 
-    def __init__(self, model: np.ndarray):
-        self.model = model.tolist()
+    def __init__(self, model: CharacterModel, name: str = ""):
+        self.model, self.name = model, name or uuid4().hex
         self.restore = lru_cache(200_000)(self._restore)
 
     def __reduce__(self):
-        return Decoder, (np.array(self.model),)
+        return _loaded, (self.model, self.name)
 
     def _restore(self, written: str) -> str:
-        """Viterbi search over the lattice of letters that each character may stand for."""
-        states = {(0, 0): (0.0, "")}  # by the last two letters
-        for char, place, size in ((c, i, len(run)) for c, run in ((c, list(run)) for c, run in groupby(written)) for i in range(len(run))):
-            options = [(letter, 0.0) for letter in STANDS_FOR.get(char, char if "a" <= char <= "z" else "")]
-            if char in " ._*-'":
-                options = [("", 0.0)]
-            elif place:
-                options.append(("", _DROP_REPEAT if size > 2 else _DROP_PAIRED))
-            elif not "a" <= char <= "z":
-                options.append(("", _DROP_OTHER))
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in states.items():
-                for letter, cost in options:
-                    c = ord(letter) - 96 if letter else 0
-                    state = (b, c) if letter else (a, b)
-                    total = score + cost + (self.model[a][b][c] if letter else 0.0)
-                    if state not in reached or total > reached[state][0]:
-                        reached[state] = total, text + letter
-            states = reached
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in states.items())[1]
+        """Viterbi search over the lattice of letters that each character may stand for.
+
+        Texts are chains of letters, each linked to
+        the one before, so that the time is linear in the length.
+        """
+        after = self.model.after
+        states = {0: (0.0, None)}  # by the last letters
+        for char, run in groupby(written):
+            size = len(list(run))
+            for place in range(size):
+                if char in _GAPS:
+                    options = [("", 0, 0.0)]
+                else:
+                    options = [(letter, _code(letter), 0.0) for letter in STANDS_FOR.get(char, char if char.isalpha() else "")]
+                    if place:
+                        options.append(("", 0, _DROP_REPEAT if size > 2 else _DROP_PAIRED))
+                    elif not char.isalpha():
+                        options.append(("", 0, _DROP_OTHER))
+                no_choice = len(states) == len(options) == 1  # so there is nothing to compare
+                reached: dict[int, tuple[float, tuple | None]] = {}
+                for before, (score, text) in states.items():
+                    for letter, code, cost in options:
+                        state, total = before, score + cost
+                        if code or letter and before & _LETTER:  # a border after a border adds nothing
+                            key = before << _BITS | code
+                            state, total = key & _STATE, total if no_choice else total + after(key)
+                        if state not in reached or total > reached[state][0]:
+                            reached[state] = total, (text, letter) if letter else text
+                states = reached
+        text = max(((score + after(before << _BITS), text) for before, (score, text) in states.items()), key=lambda end: end[0])[1]
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def words(self, text: str) -> set[str]:
         """The words of a whole text in lower case, with restored ones added."""
@@ -108,6 +174,17 @@ class Decoder:
         return words.union(map(self.restore, disguised)) - {""}
 
 
+_LOADED: dict[str, Decoder] = {}
+
+
+def _loaded(model: CharacterModel, name: str) -> Decoder:
+    """The decoder that earlier tasks of this process used, with the words it has restored, or a new one."""
+    if name not in _LOADED:
+        _LOADED.clear()
+        _LOADED[name] = Decoder(model, name)
+    return _LOADED[name]
+
+
 def _terms(words: set[str]) -> set[str]:
     """Words, and the beginnings of longer ones (marked with a hyphen)."""
     return words.union(word[:n] + "-" for n in PREFIX_LENGTHS for word in words if len(word) > n)

@@ -2,7 +2,6 @@
 
 import os
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,18 +38,26 @@ def test_quality_and_toxicity_of_held_out_documents(spark, root, odd):
     assert len(scores) == odd.count() and all(0 <= r["score"] <= 1 for r in scores)
 
 
-def test_disguised_words_are_restored():
-    """A character model of a few words made up for the test decides between possible letters."""
-    counts = np.full((27, 27, 27), 0.01)
-    for word in ["stupid", "moron", "scum", "idiot"] * 5:
-        codes = [0, 0, *(ord(c) - 96 for c in word), 0]
-        for triple in zip(codes, codes[1:], codes[2:]):
-            counts[triple] += 1
-    decoder = toxicity.Decoder(np.log(counts / counts.sum(axis=2, keepdims=True)))
+@pytest.fixture(scope="module")
+def decoder():
+    """Learns letters from a few words made up for the test."""
+    texts = ["stupid moron scum idiot"] * 5 + ["you are a man", "ein blöder mann"] * 5
+    return toxicity.Decoder(toxicity.CharacterModel(*toxicity.count_ngrams(texts)))
+
+
+def test_disguised_words_are_restored(decoder):
     found = decoder.words("You $tuuupid M0R0N, such s c u m and 1d10t!")
     assert {"stupid", "moron", "scum", "idiot", "you", "such", "and"} <= found
 
 
+def test_longer_ngrams_and_accented_letters_are_learned():
+    """Texts made up for the test: only the first of four letters tells what follows, or an accented one."""
+    model = toxicity.CharacterModel(*toxicity.count_ngrams(["kabcx mabcz"] * 3 + ["öd ud un un"] * 3))
+    key = lambda letters: sum(toxicity._code(c) << 12 * i for i, c in enumerate(reversed(letters)))
+    assert model.after(key("kabcx")) > model.after(key("kabcz")) and model.after(key("mabcz")) > model.after(key("mabcx"))
+    assert model.after(key(" öd")) > model.after(key(" ud"))
+
+
 def test_languages_of_held_out_documents(spark, root, odd):
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
     found = jobs.languages(spark, root).where("held_out").join(docs, "doc_id")
