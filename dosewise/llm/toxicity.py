@@ -32,7 +32,7 @@ STANDS_FOR = {
 }
 _WORD = re.compile(r"[^\W\d_]+")
 _REPEATS = re.compile(r"([a-z])\1\1")
-_SPACED = re.compile(r"(?<!\S)[a-z0-9@$!|](?:[ ._*-][a-z0-9@$!|]){2,}(?!\S)")
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|€])(?:[ ._*-](?:[^\W_]|[@$!|€])){2,}(?![^\W_])")
 _GAPS = " ._*-'"
 ORDER = 5  # letters in the longest n-grams, borders between words included
 _BITS = 12  # of each letter in an n-gram's key
@@ -124,7 +124,7 @@ class Decoder:
     def _restore(self, written: str) -> str:
         """Viterbi search over the lattice of letters that each character may stand for.
 
-        Texts are chains of letters, each linked to
+        A gap is nothing or a border between words. Texts are chains of letters, each linked to
         the one before, so that the time is linear in the length.
         """
         after = self.model.after
@@ -133,7 +133,7 @@ class Decoder:
             size = len(list(run))
             for place in range(size):
                 if char in _GAPS:
-                    options = [("", 0, 0.0)]
+                    options = [("", 0, 0.0), (" ", 0, 0.0)]
                 else:
                     options = [(letter, _code(letter), 0.0) for letter in STANDS_FOR.get(char, char if char.isalpha() else "")]
                     if place:
@@ -171,7 +171,7 @@ class Decoder:
         if _REPEATS.search(text):
             disguised.update(word for word in words if len(word) <= LONGEST_DISGUISE and _REPEATS.search(word))
         disguised.update(found[0][:2 * LONGEST_DISGUISE] for found in _SPACED.finditer(text))
-        return words.union(map(self.restore, disguised)) - {""}
+        return words.union(*(self.restore(word).split() for word in disguised))
 
 
 _LOADED: dict[str, Decoder] = {}

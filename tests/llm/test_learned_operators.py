@@ -58,6 +58,14 @@ def test_longer_ngrams_and_accented_letters_are_learned():
     assert model.after(key(" öd")) > model.after(key(" ud"))
 
 
+@pytest.mark.parametrize("text, word", [
+    ("you are a s t u p i d man", "stupid"), ("y o u i d i o t", "idiot"), ("what (s t u p i d) man", "stupid"), ("b l ö d e r", "blöder"),
+])
+def test_spelled_out_words_are_split_and_restored(decoder, text, word):
+    """Spelled-out insults, made up for the test."""
+    assert word in decoder.words(text)
+
+
 def test_languages_of_held_out_documents(spark, root, odd):
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
     found = jobs.languages(spark, root).where("held_out").join(docs, "doc_id")
