@@ -23,7 +23,7 @@ LEAST_DOCS = 5  # toxic documents that a term must explain
 COMMON = 0.02  # a term in this share of toxic documents is taken in any case
 LEAST_SHARE = 0.95  # share of toxic ones among the documents with a term
 PREFIX_LENGTHS = (4, 5)
-LONGEST_DISGUISE = 40
+CACHED_LENGTH = 100  # longer disguises rarely come back, so they are restored anew
 
 # Letters that digits and signs stand for in disguised words.
 STANDS_FOR = {
@@ -31,7 +31,7 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 _WORD = re.compile(r"[^\W\d_]+")
-_REPEATS = re.compile(r"([a-z])\1\1")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
 _SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|€])(?:[ ._*-](?:[^\W_]|[@$!|€])){2,}(?![^\W_])")
 _GAPS = " ._*-'"
 ORDER = 5  # letters in the longest n-grams, borders between words included
@@ -162,16 +162,17 @@ class Decoder:
         """The words of a whole text in lower case, with restored ones added."""
         text = text.lower()
         words = set(_WORD.findall(text))
-        disguised = set()
+        disguised = {word for word in words if _DOUBLED.search(word)}
         for word in set(text.split()):
             if not word.isalpha():
                 word = word.strip(".,;:?\"')[]").rstrip("!#$%&*|")
-                if 2 < len(word) <= LONGEST_DISGUISE and not word.isalpha() and not word.isdigit() and word.isascii():
+                if len(word) > 2 and not word.isalpha() and not word.isdigit():
                     disguised.add(word)
-        if _REPEATS.search(text):
-            disguised.update(word for word in words if len(word) <= LONGEST_DISGUISE and _REPEATS.search(word))
-        disguised.update(found[0][:2 * LONGEST_DISGUISE] for found in _SPACED.finditer(text))
-        return words.union(*(self.restore(word).split() for word in disguised))
+        disguised.update(found[0] for found in _SPACED.finditer(text))
+        for word in disguised:
+            restored = self.restore(word) if len(word) <= CACHED_LENGTH else self._restore(word)
+            words.update(restored.split())
+        return words
 
 
 _LOADED: dict[str, Decoder] = {}

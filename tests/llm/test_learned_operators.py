@@ -66,6 +66,15 @@ def test_spelled_out_words_are_split_and_restored(decoder, text, word):
     assert word in decoder.words(text)
 
 
+@pytest.mark.parametrize("text, word", [
+    ("st" + "u" * 40 + "pid", "stupid"), ("y o u " * 40 + "i d i o t", "idiot"), ("stuupid", "stupid"), ("iddiioott", "idiot"),
+    ("€in", "ein"), ("bl0öder", "blöder"), ("scum" + "-" * 200_000 + "m0ron", "moron"),
+])
+def test_disguises_of_any_length_and_letters_are_restored(decoder, text, word):
+    """Disguised insults, made up for the test."""
+    assert word in decoder.words(text)
+
+
 def test_languages_of_held_out_documents(spark, root, odd):
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
     found = jobs.languages(spark, root).where("held_out").join(docs, "doc_id")
