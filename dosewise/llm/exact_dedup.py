@@ -9,6 +9,15 @@ from dosewise.llm.common import ascii_lower
 from dosewise.sources import pin
 
 
+def frequent_digests(rows: DataFrame, support: float) -> DataFrame:
+    """Digests that may be held by more than a share ``support`` of the rows; none of those is missing.
+
+    They are counted as text, because ``freqItems`` takes every binary value for a new one.
+    """
+    found = rows.select(F.hex("digest").alias("digest")).stat.freqItems(["digest"], support)
+    return found.select(F.explode(F.transform("digest_freqItems", F.unhex)).alias("digest"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: float = 0.001) -> DataFrame:
     """Says for each document which of its equal copies stays.
 
@@ -27,7 +36,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digest = F.unhex(F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256))
     rows = pin(docs.select(F.col(id_col).alias("id"), digest.alias("digest")))
 
-    frequent = rows.stat.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
+    frequent = frequent_digests(rows, support)
     group = [F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
     winners = pin(rows.join(F.broadcast(frequent), "digest", "left_semi").groupBy("digest").agg(*group))
 

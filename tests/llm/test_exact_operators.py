@@ -9,11 +9,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dosewise.llm.bpe import Prefixes, Vocabulary, decode, encode, round_trip
 from dosewise.llm.decontamination import benchmark_hits
-from dosewise.llm.exact_dedup import exact_duplicates
+from dosewise.llm.exact_dedup import exact_duplicates, frequent_digests
 from dosewise.llm.line_dedup import drop_repeated_lines
 from dosewise.llm.ngram_join import similar_documents
 from dosewise.llm.pretokens import SPLIT
@@ -53,6 +54,14 @@ def test_exact_duplicates(docs, texts, no_docs):
     assert exact_duplicates(no_docs).count() == 0
 
 
+def test_frequent_digests_are_found(spark):
+    """One value in the first rows of each partition, before others that are all different."""
+    value = F.when(F.col("id") % 1250 < 500, F.lit("often")).otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 5000, 1, 4).select(F.unhex(F.sha2(value, 256)).alias("digest"))
+    found = {bytes(r["digest"]) for r in frequent_digests(rows, 0.1).collect()}
+    assert hashlib.sha256(b"often").digest() in found and len(found) <= 10
+
+
 def test_repeated_lines(docs, texts, no_docs):
     key = lambda line: line.strip(" \t\n\r\x0b\x0c").translate(FOLD)
     holders = defaultdict(set)
