@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.catalog import table_path
-from dosewise.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, ngram_join, quality, token_counts, toxicity
+from dosewise.llm import (
+    bpe, decontamination, exact_dedup, language_id, line_dedup, ngram_join, quality, token_alignment, token_counts, toxicity,
+    whitening)
+from dosewise.llm.common import stored
 from dosewise.llm.language_id import fold
 
 RANK_FILE = "$TOKENIZER_DIR/byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "$TOKENIZER_DIR/byte_bpe_50k.json"
+PIECE_FILE = "$TOKENIZER_DIR/piece_bpe_32k.model"
 TOXIC_SCORE = 0.7
 TOKEN_LIMIT = 512
 
@@ -88,3 +92,23 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicates(_texts(spark, root)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding in the 32 directions of greatest variance, each scaled to variance one."""
+    vectors = _read(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    share = F.array(*(F.lit(float(v) / model.total) for v in model.variances)).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(share, F.col("at")).alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_file: str = TOKENIZER_FILE, piece_file: str = PIECE_FILE) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how usual those links are."""
+    texts = _texts(spark, root)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = stored(token_alignment.align(texts, tokenizer_file, piece_file).select("doc_id", "n_a", "n_b", "n_groups", digest, "pairs", "times"), "aligned")
+    support = token_alignment.link_support(aligned, stored(token_alignment.pair_counts(aligned, piece_file), "pairs"))
+    return aligned.drop("pairs", "times").join(support, "doc_id", "left").fillna(0, ["n_links", "n_best", "count_sum"])
