@@ -36,3 +36,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, 'text')}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Joins rows to a stored table that has one row, and the number of its rows, for each key.
+
+    A key that holds over a thousandth of all rows would fill one task, so the rows of such keys
+    stay where they are and meet their groups, a thousand at most, by broadcast. All others
+    are joined by a shuffle. Rows without a group are left out.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.where(F.col(size) * 1000 > total))
+    others = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col(size) * 1000 <= total), key)
+    return rows.join(large, key).unionByName(others)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from dosewise.catalog import table_path
 from dosewise.llm import (
-    bpe, decontamination, exact_dedup, language_id, line_dedup, ngram_join, quality, token_alignment, token_counts, toxicity,
-    whitening)
+    bpe, decontamination, exact_dedup, language_id, line_dedup, lsh_forest, ngram_join, quality, token_alignment, token_counts,
+    toxicity, whitening)
 from dosewise.llm.common import stored
 from dosewise.llm.language_id import fold
 
@@ -112,3 +112,8 @@ def aligned_tokens(spark: SparkSession, root: str, tokenizer_file: str = TOKENIZ
     aligned = stored(token_alignment.align(texts, tokenizer_file, piece_file).select("doc_id", "n_a", "n_b", "n_groups", digest, "pairs", "times"), "aligned")
     support = token_alignment.link_support(aligned, stored(token_alignment.pair_counts(aligned, piece_file), "pairs"))
     return aligned.drop("pairs", "times").join(support, "doc_id", "left").fillna(0, ["n_links", "n_best", "count_sum"])
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near copies, found by sorted signatures, and which document of each group stays."""
+    return lsh_forest.near_copies(_texts(spark, root))
