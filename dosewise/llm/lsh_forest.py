@@ -33,8 +33,8 @@ SIZE = 5  # words in a shingle
 NUM, DEN = 85, 100  # least similarity, as a fraction
 TREES = 16
 VALUES = 128  # MinHash values of a signature
-DEPTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24)  # values that the members of a region share
-SMALL = 32  # members up to which a region isn't divided further
+DEPTHS = (1, 2, 4, 8, 16)  # values that the members of a region share
+SMALL = 512  # members up to which a region isn't divided further
 MOST_DIFFERENT = 45  # values in which similar documents differ at most; 18 are expected
 
 _rng = np.random.default_rng(20210105)
@@ -130,6 +130,14 @@ def _open_members(members: DataFrame, components: DataFrame) -> tuple[DataFrame,
     return named, pin(regions.where("low < high").select("region", "members", "c"))
 
 
+def _extended(links: DataFrame, components: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All links so far, and the components that they make."""
+    if found.isEmpty():
+        return links, components
+    links = links.unionByName(found)
+    return links, connected(links)
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups documents whose sets of five-word shingles have a Jaccard similarity of 0.85 or more.
 
@@ -158,18 +166,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         members = _members(active, reps, depth)
         named, regions = _open_members(members, components)
         near = join_groups(named, regions, "region", "members").where(_may_link("", "c."))
-        links = links.unionByName(_verified(near.select(_pair("", "c.")), docs))
-        components = connected(links)
+        links, components = _extended(links, components, _verified(near.select(_pair("", "c.")), docs))
         named, regions = _open_members(members, components)
         small = regions if depth == DEPTHS[-1] else regions.where(F.col("members") <= SMALL)
         left = pin(named.join(small.select("region"), "region", "left_semi"))
         near = left.alias("a").join(left.alias("b"), (F.col("a.region") == F.col("b.region")) & (F.col("a.rep") < F.col("b.rep")) & _may_link("a.", "b."))
-        links = links.unionByName(_verified(near.select(_pair("a.", "b.")), docs))
-        components = connected(links)
+        links, components = _extended(links, components, _verified(near.select(_pair("a.", "b.")), docs))
         large = regions.where(F.col("members") > SMALL).select("region", "members")
-        active = pin(join_groups(named.select("rep", "tree", "region"), large, "region", "members"))
-        if active.isEmpty():
+        if large.isEmpty():
             break
+        active = pin(join_groups(named.select("rep", "tree", "region"), large, "region", "members"))
     named = distinct.join(components, "rep", "left").select("digest", "copies", F.coalesce("component", "rep").alias("component"))
     found = join_groups(sketches.where(F.col("n") > 0).select("id", "n", "digest"), pin(named), "digest", "copies").select("id", "n", "component")
     alone = sketches.where(F.col("n") == 0).select("id", "n", F.col("id").alias("component"))
