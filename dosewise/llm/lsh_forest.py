@@ -34,7 +34,7 @@ NUM, DEN = 85, 100  # least similarity, as a fraction
 TREES = 16
 VALUES = 128  # MinHash values of a signature
 DEPTHS = (1, 2, 4, 8, 16)  # values that the members of a region share
-SMALL = 512  # members up to which a region isn't divided further
+SMALL = 2048  # members up to which a region isn't divided further
 MOST_DIFFERENT = 45  # values in which similar documents differ at most; 18 are expected
 
 _rng = np.random.default_rng(20210105)
@@ -79,24 +79,20 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 def _members(active: DataFrame, reps: DataFrame, depth: int) -> DataFrame:
     """The regions of some documents (rep, tree) that share ``depth`` values of the tree's row."""
-    trees = active.groupBy("rep").agg(F.collect_set("tree").alias("trees"))
+    trees = pin(active.groupBy("rep").agg(F.expr("bit_or(shiftleft(1, tree))").alias("trees")))
     start = F.col("tree") * (VALUES // TREES) + 1
     row = F.slice(F.concat("signature", "signature"), start, F.lit(depth))
-    each = reps.join(trees, "rep").withColumn("tree", F.explode("trees"))
-    return stored(each.select(F.xxhash64("tree", row).alias("region"), "tree", "rep", "n", "bits", "weight"), "members")
+    each = reps.join(small_enough(trees), "rep").withColumn("tree", F.expr(f"explode(filter(sequence(0, {TREES - 1}), t -> (shiftright(trees, t) & 1) = 1))"))
+    return pin(each.select(F.xxhash64("tree", row).alias("region"), "tree", "rep", "weight"))
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Two sets are in different components, and neither sizes nor signatures rule out that they are similar."""
-    n_a, n_b, bits_a, bits_b = (F.col(side + name) for name in ("n", "bits") for side in (a, b))
+    """Neither the sizes nor the signatures of two sets rule out that they are similar."""
+    n_a, n_b, bits_a, bits_b = (F.col(f"{side}.{name}") for name in ("n", "bits") for side in (a, b))
     apart = [F.get(bits_a, i).bitwiseXOR(F.get(bits_b, i)) for i in range(8)]
     differ = sum((F.bit_count(reduce(Column.bitwiseOR, apart[g::2])) for g in (0, 1)), F.lit(0))
     close = (n_a * DEN >= n_b * NUM) & (n_b * DEN >= n_a * NUM)
-    return (F.col(a + "component") != F.col(b + "component")) & close & (differ <= MOST_DIFFERENT)
-
-
-def _pair(a: str, b: str) -> list[Column]:
-    return [F.least(a + "rep", b + "rep").alias("a"), F.greatest(a + "rep", b + "rep").alias("b")]
+    return close & (differ <= MOST_DIFFERENT)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -124,12 +120,19 @@ def _open_members(members: DataFrame, components: DataFrame) -> tuple[DataFrame,
     A region comes with its size and its centre, the member whose values most others share.
     """
     named = members.join(components, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    centre = F.max_by(F.struct("rep", "n", "bits", "component"), F.struct("weight", "rep"))
+    centre = F.max(F.struct("weight", "rep", "component"))
     regions = named.groupBy("region").agg(
         F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), centre.alias("c"))
     return named, pin(regions.where("low < high").select("region", "members", "c"))
 
 
+def _with_sketches(rows: DataFrame, reps: DataFrame, name: str) -> DataFrame:
+    """Adds set size and signature bits of the document that a column names."""
+    needed = small_enough(pin(rows.select(F.col(name).alias("rep")).distinct()))
+    held = reps.join(needed, "rep", "left_semi").select(F.col("rep").alias(name), F.struct("n", "bits").alias(f"of_{name}"))
+    return rows.join(held, name)
+
+
 def _extended(links: DataFrame, components: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All links so far, and the components that they make."""
     if found.isEmpty():
@@ -151,27 +154,30 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     sketches = stored(_sketches(docs), "sketches")
     # Equal sets: the smallest id stands for all.
     distinct = pin(sketches.where(F.col("n") > 0).groupBy("digest").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    reps = sketches.join(distinct.select(F.col("rep").alias("id")), "id", "left_semi").withColumnRenamed("id", "rep")
+    reps = sketches.join(small_enough(distinct.select(F.col("rep").alias("id"))), "id", "left_semi").withColumnRenamed("id", "rep")
 
     first = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(VALUES - 1), F.lit(VALUES // TREES)), lambda i: F.get("signature", i)))
     rows = reps.select("rep", first.alias("tree", "value")).select("rep", "tree", F.xxhash64("tree", "value").alias("region"))
     shared = pin(rows.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
     active = pin(join_groups(rows, shared, "region", "members"))
-    weights = active.groupBy("rep").agg(F.sum(F.log2("members")).alias("weight"))
-    reps = stored(reps.join(weights, "rep").select("rep", "n", "signature", "bits", "weight"), "shared")
+    weights = pin(active.groupBy("rep").agg(F.sum(F.log2("members")).alias("weight")))
+    reps = stored(reps.join(small_enough(weights), "rep").select("rep", "n", "signature", "bits", "weight"), "shared")
 
     links = distinct.select(F.col("rep").alias("a"), F.col("rep").alias("b")).where("false")
     components = connected(links)
     for depth in DEPTHS:
         members = _members(active, reps, depth)
         named, regions = _open_members(members, components)
-        near = join_groups(named, regions, "region", "members").where(_may_link("", "c."))
-        links, components = _extended(links, components, _verified(near.select(_pair("", "c.")), docs))
+        apart = join_groups(named, regions, "region", "members").where("component != c.component")
+        apart = pin(apart.select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct())
+        near = _with_sketches(_with_sketches(apart, reps, "a"), reps, "b").where(_may_link("of_a", "of_b"))
+        links, components = _extended(links, components, _verified(near.select("a", "b"), docs))
         named, regions = _open_members(members, components)
         small = regions if depth == DEPTHS[-1] else regions.where(F.col("members") <= SMALL)
-        left = pin(named.join(small.select("region"), "region", "left_semi"))
-        near = left.alias("a").join(left.alias("b"), (F.col("a.region") == F.col("b.region")) & (F.col("a.rep") < F.col("b.rep")) & _may_link("a.", "b."))
-        links, components = _extended(links, components, _verified(near.select(_pair("a.", "b.")), docs))
+        left = pin(_with_sketches(named.join(small.select("region"), "region", "left_semi").select("region", "rep", "component"), reps, "rep"))
+        other = (F.col("a.region") == F.col("b.region")) & (F.col("a.rep") < F.col("b.rep")) & (F.col("a.component") != F.col("b.component"))
+        near = left.alias("a").join(left.alias("b"), other & _may_link("a.of_rep", "b.of_rep"))
+        links, components = _extended(links, components, _verified(near.select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")), docs))
         large = regions.where(F.col("members") > SMALL).select("region", "members")
         if large.isEmpty():
             break
