@@ -19,7 +19,7 @@ from dosewise.operators import latest_per_key
 from dosewise.plans import facts
 
 
-def _attendees(t: Tables) -> DataFrame:
+def attendees(t: Tables) -> DataFrame:
     """(session_date, station) -> attendees, over distinct attendance rows."""
     return facts.attendance_rows(t).groupBy(*facts.SESSION_KEY).agg(F.count(F.lit(1)).alias("attendees"))
 
@@ -55,7 +55,7 @@ def _stock_parts(t: Tables) -> DataFrame:
     """station, type_id, doses_left for used (session station, batch) pairs and unused batches."""
     sess = facts.sessions(t)
     used = (
-        _attendees(t)
+        attendees(t)
         .join(sess, facts.SESSION_KEY, "inner")
         .groupBy("station", "batch_id")
         .agg(F.sum("attendees").alias("given"))
@@ -81,7 +81,7 @@ def stock_by_station(t: Tables) -> DataFrame:
 def batch_balance(t: Tables) -> DataFrame:
     """Per batch row: sessions using it, doses given from it anywhere and doses left."""
     sess = facts.sessions(t).join(t.batch.select("batch_id", "expires_on"), "batch_id", "inner")
-    per_session = sess.join(_attendees(t), facts.SESSION_KEY, "left")
+    per_session = sess.join(attendees(t), facts.SESSION_KEY, "left")
     per_batch = per_session.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.coalesce(F.sum("attendees"), F.lit(0)).alias("doses_given"),
@@ -139,7 +139,7 @@ def stock_by_type(t: Tables) -> DataFrame:
 
 def session_utilization(t: Tables) -> DataFrame:
     """Attendees over the batch amount for every attended session with a known batch."""
-    s = _attendees(t).join(facts.sessions(t), facts.SESSION_KEY, "inner").join(
+    s = attendees(t).join(facts.sessions(t), facts.SESSION_KEY, "inner").join(
         t.batch.select("batch_id", "amount"), "batch_id", "inner"
     )
     util = F.when(F.col("amount") != 0, ratio("attendees", "amount"))
@@ -167,7 +167,7 @@ def expired_batch_sessions(t: Tables) -> DataFrame:
     late = facts.sessions(t).join(
         t.batch.select("batch_id", "expires_on").where(F.col("expires_on").isNotNull()), "batch_id"
     ).where(F.col("expires_on") < F.col("session_date"))
-    out = late.join(_attendees(t), facts.SESSION_KEY, "left")
+    out = late.join(attendees(t), facts.SESSION_KEY, "left")
     return out.select(
         "session_date", "station", "batch_id", "expires_on",
         F.coalesce("attendees", F.lit(0)).cast("bigint").alias("doses"),
