@@ -7,12 +7,14 @@ folder (``spark.checkpoint.dir``) and return what was stored.
 from __future__ import annotations
 
 import hashlib
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.catalog import Tables
-from dosewise.plans import approx, coverage, facts, logistics, quality, safety, staffing
+from dosewise.plans import approx, coverage, declared, facts, loading, logistics, privacy, quality, safety, staffing, standard, supply
 from dosewise.sources import new_run_dir, read_version, with_row_index, work_dir, write_version
 
 
@@ -322,8 +324,6 @@ def approx_utilization_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # Loading
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    from dosewise.plans import loading
-
     return loading.load_tables(_t(spark, root), new_run_dir(spark, "load"))
 
 
@@ -408,7 +408,7 @@ def stream_attendance_quarantine(spark: SparkSession, root: str, run_dir: str |
 def sample_queries_run(spark: SparkSession, root: str) -> DataFrame:
     from dosewise.plans import script
 
-    return script.run_sql_script(_t(spark, root))
+    return script.run_sql_script(_t(spark, root), new_run_dir(spark, "sql-script"))
 
 
 def analysis_script_run(spark: SparkSession, root: str) -> DataFrame:
@@ -416,3 +416,37 @@ def analysis_script_run(spark: SparkSession, root: str) -> DataFrame:
 
     t = _t(spark, root)
     return script.run_analysis_script(t, new_run_dir(spark, "analysis-script"), traced_worker(t))
+
+
+def declare_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the tables, declares them by name and describes their columns."""
+    store = new_run_dir(spark, "declare")
+    loading.load_tables(_t(spark, root), store)
+    declared.declare_tables(spark, store)
+    return declared.describe_tables(spark)
+
+
+# Supply, privacy and standard values
+def plan_stock_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return supply.plan_stock_transfers(_t(spark, root))
+
+
+def forecast_session_attendance(spark: SparkSession, root: str) -> DataFrame:
+    return supply.forecast_session_attendance(_t(spark, root))
+
+
+def batch_recall(spark: SparkSession, root: str) -> DataFrame:
+    return supply.batch_recall(_t(spark, root))
+
+
+def pseudonymise_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Makes a research copy with the secret in the environment variable PSEUDONYM_SECRET.
+
+    If it isn't set, a secret is drawn for this copy alone and forgotten.
+    """
+    secret = os.environ.get("PSEUDONYM_SECRET", "").encode() or secrets.token_bytes(32)
+    return privacy.pseudonymise_registry(_t(spark, root), secret, new_run_dir(spark, "research"))
+
+
+def standardise_values(spark: SparkSession, root: str) -> DataFrame:
+    return standard.standardise_values(_t(spark, root), new_run_dir(spark, "standard"))

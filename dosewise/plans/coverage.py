@@ -30,7 +30,11 @@ def dose_pairs(t: Tables) -> DataFrame:
     Doses are reduced to each patient's set of distinct (date, type) events with a
     map-side ``collect_set``; the set is bounded by campaign days x vaccine types however
     many rows repeat, and the pairs are generated from it without a self-join.
+
+    If the bundle holds the stored table ``patient_vaccine_info``, its rows are read instead.
     """
+    if "patient_vaccine_info" in t:
+        return t["patient_vaccine_info"].select("patient_id", "date1", "type1", "date2", "type2")
     sess = facts.sessions(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "left")
     typed = t.attendance.select(*facts.SESSION_KEY, "patient_id").join(
         sess.select(*facts.SESSION_KEY, "type_id"), facts.SESSION_KEY, "left"

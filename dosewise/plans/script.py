@@ -1,7 +1,7 @@
 """The registry's two scripts as Spark jobs.
 
-* The **SQL script** declares the tables and runs the sample queries as SQL text through
-  ``spark.sql`` over temp views, the route for users who work in SQL. Parameters that
+* The **SQL script** loads and declares the tables, then runs the sample queries as SQL text
+  through ``spark.sql``, the route for users who work in SQL. Parameters that
   the original queries wrote as literals are bound with named parameter markers.
 * The **analysis script** produces every report of the analysis run from one read of
   the tables: each table is listed once and the same DataFrames feed every report, so
@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.catalog import TABLE_NAMES, Tables
+from dosewise.plans import coverage, logistics, safety, staffing
+from dosewise.plans.declared import declare_tables
+from dosewise.plans.loading import load_tables
 from dosewise.sources import with_row_index, write_version
 
 # The sample queries in Spark SQL, over temp views named like the tables.
@@ -104,13 +107,13 @@ SAMPLE_ARGS = {"day": dt.date(2021, 5, 10), "weekday": "Wednesday", "role": "doc
 
 
 def register_views(t: Tables) -> None:
-    """Names every table so that SQL can reach it (session-scoped temp views)."""
+    """Names every table so that SQL reaches it without a database (temp views of the session)."""
     for name in TABLE_NAMES:
         t[name].createOrReplaceTempView(name)
 
 
 def run_sample_queries(t: Tables, args: dict | None = None) -> dict[str, DataFrame]:
-    """Declares the tables, creates the view and returns each sample query's result."""
+    """Names the tables, creates the view and returns each sample query's result."""
     spark = t.spark
     args = {**SAMPLE_ARGS, **(args or {})}
     register_views(t)
@@ -133,6 +136,16 @@ def row_counts(results: dict[str, DataFrame], label: str = "report") -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
+def refresh_derived_tables(t: Tables, out_dir: str) -> dict[str, DataFrame]:
+    """Replaces both derived tables, each with a dense 0-based ``index``, and returns what was stored.
+
+    A table is a folder below ``out_dir`` that keeps its name. Readers use ``sources.read_version``: until the
+    last row of a new version is stored they get the old one, and so they do if a refresh fails.
+    """
+    derived = {"patient_symptoms": safety.patient_symptoms(t), "patient_vaccine_info": coverage.dose_pairs(t)}
+    return {name: write_version(with_row_index(df), f"{out_dir}/{name}") for name, df in derived.items()}
+
+
 def run_analysis_script(t: Tables, out_dir: str, worker: str | None = None,
                         as_of: dt.date | str = "2021-06-01") -> DataFrame:
     """Writes the two derived tables and every report of the analysis run under ``out_dir``.
@@ -140,13 +153,8 @@ def run_analysis_script(t: Tables, out_dir: str, worker: str | None = None,
     All reports are computed from the same table DataFrames (one file listing per table).
     Returns one row per written output with its row count, read back from storage.
     """
-    from dosewise.plans import coverage, logistics, safety, staffing
-
-    spark = t.spark
-    derived = {
-        "patient_symptoms": with_row_index(safety.patient_symptoms(t)),
-        "patient_vaccine_info": with_row_index(coverage.dose_pairs(t)),
-    }
+    written = refresh_derived_tables(t, out_dir)
+    t = t.replace(patient_vaccine_info=written["patient_vaccine_info"])
     reports = {
         "top_symptoms_by_gender": safety.top_symptoms_by_gender(t),
         "patient_age_groups": coverage.patient_age_groups(t, as_of),
@@ -162,17 +170,16 @@ def run_analysis_script(t: Tables, out_dir: str, worker: str | None = None,
     }
     if worker is not None:
         reports["trace_contacts"] = staffing.trace_contacts(t, worker)
-    written = {}
-    for name, df in {**derived, **reports}.items():
+    for name, df in reports.items():
         written[name] = write_version(df, f"{out_dir}/{name}")
     return row_counts(written, "output")
 
 
-def run_sql_script(t: Tables) -> DataFrame:
-    """Runs the SQL script and returns each sample query's and the view's row count."""
-    return row_counts(run_sample_queries(t), "query")
+def run_sql_script(t: Tables, out_dir: str) -> DataFrame:
+    """Loads and declares the tables, then stores the result of each sample query and of the view.
 
-
-def sample_query(spark: SparkSession, name: str) -> DataFrame:
-    """One sample query's result, after :func:`run_sample_queries` registered the views."""
-    return spark.sql(SAMPLE_QUERIES[name], args={k: v for k, v in SAMPLE_ARGS.items() if f":{k}" in SAMPLE_QUERIES[name]})
+    Returns one row per stored result with its row count, read back from storage.
+    """
+    load_tables(t, f"{out_dir}/store")
+    results = run_sample_queries(declare_tables(t.spark, f"{out_dir}/store"))
+    return row_counts({name: write_version(df, f"{out_dir}/{name}") for name, df in results.items()}, "query")
