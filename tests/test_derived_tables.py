@@ -50,7 +50,7 @@ def test_tables_declared_by_name(spark):
     assert tuple(rows["patient", "gender"])[1:] == (4, "gender", "string", 5, None, None, 5)
     assert tuple(rows["batch", "type_id"])[1:] == (3, "type_id", "string", 100, None, "vaccine_type.type_id", 4)
     assert tuple(rows["diagnosis", "diagnosed_on"])[1:] == (3, "diagnosed_on", "date", None, 3, None, 6)
-    assert tuple(rows["shift", "weekday"])[1:] == (2, "weekday", "string", 100, 1, None, 4)
+    assert tuple(rows["shift", "weekday"])[1:] == (2, "weekday", "string", 100, 1, None, 5)
     assert sum(r["parent"] is not None for r in rows.values()) == 6
     for name in TABLE_NAMES:
         by_name = spark.sql(f"SELECT * FROM campaign.{name}")
