@@ -35,6 +35,7 @@ TREES = 16
 VALUES = 128  # MinHash values of a signature
 DEPTHS = (1, 2, 4, 8, 16)  # values that the members of a region share
 SMALL = 2048  # members up to which a region isn't divided further
+BUCKETS = 1024
 MOST_DIFFERENT = 45  # values in which similar documents differ at most; 18 are expected
 
 _rng = np.random.default_rng(20210105)
@@ -52,11 +53,20 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
-    """Per document: set size, a digest of the set, its signature, and four bits of each value of it.
+def bit_sketches(sets: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """Two sketches of each set, 24 longs in all, whose differing bits tell how much two sets differ.
 
-    The bits are kept in slices, the first bits of all values together, then the second ones.
+    The first 8 longs hold four bits of each MinHash value in slices: the first bits of all values
+    together, then the second ones. The other 16 hold one bit for each of 1024 buckets, flipped by every
+    shingle that falls in it: two sets differ in at least as many shingles as bits.
     """
+    slices = [np.packbits((values >> k & 1).astype(np.uint8), axis=1) for k in range(4)]
+    odd = np.array([np.bincount(s & U64(BUCKETS - 1), minlength=BUCKETS) & 1 for s in sets], np.uint8)
+    return np.concatenate([*slices, np.packbits(odd, axis=1)], axis=1).view(np.int64)
+
+
+def _sketches(docs: DataFrame) -> DataFrame:
+    """Per document: set size, a digest of the set, its signature and its sketches in bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -64,8 +74,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 sets = list(shingle_sets(texts, SIZE))
                 held = [s for s in sets if len(s)]
                 values = signatures(held) if held else np.zeros((0, VALUES), np.uint32)
-                slices = np.stack([np.packbits((values >> k & 1).astype(np.uint8), axis=1) for k in range(4)], axis=1)
-                rows = iter(zip(values.view(np.int32), slices.reshape(len(held), -1).view(np.int64)))
+                rows = iter(zip(values.view(np.int32), bit_sketches(held, values) if held else []))
                 found = [next(rows) if len(s) else (None, None) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
@@ -89,10 +98,11 @@ def _members(active: DataFrame, reps: DataFrame, depth: int) -> DataFrame:
 def _may_link(a: str, b: str) -> Column:
     """Neither the sizes nor the signatures of two sets rule out that they are similar."""
     n_a, n_b, bits_a, bits_b = (F.col(f"{side}.{name}") for name in ("n", "bits") for side in (a, b))
-    apart = [F.get(bits_a, i).bitwiseXOR(F.get(bits_b, i)) for i in range(8)]
-    differ = sum((F.bit_count(reduce(Column.bitwiseOR, apart[g::2])) for g in (0, 1)), F.lit(0))
+    apart = [F.get(bits_a, i).bitwiseXOR(F.get(bits_b, i)) for i in range(24)]
+    values = sum((F.bit_count(reduce(Column.bitwiseOR, apart[g:8:2])) for g in (0, 1)), F.lit(0))
+    shingles = sum(map(F.bit_count, apart[8:]), F.lit(0))
     close = (n_a * DEN >= n_b * NUM) & (n_b * DEN >= n_a * NUM)
-    return close & (differ <= MOST_DIFFERENT)
+    return close & (values <= MOST_DIFFERENT) & (shingles * (DEN + NUM) <= (DEN - NUM) * (n_a + n_b))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
