@@ -33,7 +33,7 @@ SIZE = 5  # words in a shingle
 NUM, DEN = 85, 100  # least similarity, as a fraction
 TREES = 16
 VALUES = 128  # MinHash values of a signature
-DEPTHS = (1, 2, 4, 8, 16)  # values that the members of a region share
+DEPTHS = (1, 4, 16)  # values that the members of a region share
 SMALL = 2048  # members up to which a region isn't divided further
 BUCKETS = 1024
 MOST_DIFFERENT = 45  # values in which similar documents differ at most; 18 are expected
@@ -116,6 +116,8 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 at += len(texts)
 
     pairs = pin(pairs.distinct())
+    if pairs.isEmpty():
+        return pairs
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = docs.join(small_enough(pin(needed)), "id").select("id", "text")
     sets = stored(sets.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, hashes array<long>"), "sets")
@@ -174,7 +176,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     reps = stored(reps.join(small_enough(weights), "rep").select("rep", "n", "signature", "bits", "weight"), "shared")
 
     links = distinct.select(F.col("rep").alias("a"), F.col("rep").alias("b")).where("false")
-    components = connected(links)
+    components = distinct.select("rep", F.col("rep").alias("component")).where("false")
     for depth in DEPTHS:
         members = _members(active, reps, depth)
         named, regions = _open_members(members, components)
