@@ -340,7 +340,7 @@ def stream_daily_doses(spark: SparkSession, root: str, run_dir: str | None = Non
     from dosewise.streaming import jobs as s
 
     sink, ck, _ = _stream_dirs(spark, "daily-doses", run_dir)
-    s.run_changelog(s.daily_dose_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance")), sink, ck)
+    s.run_changelog(s.daily_dose_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance")), sink, ck, s.DAILY_DOSES_KEY)
     return s.daily_doses(spark, sink)
 
 
@@ -348,7 +348,7 @@ def stream_cumulative_vaccinated(spark: SparkSession, root: str, run_dir: str |
     from dosewise.streaming import jobs as s
 
     sink, ck, _ = _stream_dirs(spark, "cumulative-vaccinated", run_dir)
-    s.run_changelog(s.first_dose_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance")), sink, ck)
+    s.run_changelog(s.first_dose_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance")), sink, ck, s.FIRST_DOSE_KEY)
     return s.cumulative_vaccinated(spark, sink)
 
 
@@ -356,7 +356,7 @@ def stream_batch_location(spark: SparkSession, root: str, run_dir: str | None =
     from dosewise.streaming import jobs as s
 
     sink, ck, _ = _stream_dirs(spark, "batch-location", run_dir)
-    s.run_changelog(s.batch_location_updates(s.read_stream(spark, f"{root}/transport.parquet", "transport")), sink, ck)
+    s.run_changelog(s.batch_location_updates(s.read_stream(spark, f"{root}/transport.parquet", "transport")), sink, ck, s.LOCATION_KEY)
     return s.batch_locations(spark, sink)
 
 
@@ -366,7 +366,7 @@ def stream_stock_balance(spark: SparkSession, root: str, run_dir: str | None = N
     t = _t(spark, root)
     sink, ck, static = _stream_dirs(spark, "stock-balance", run_dir)
     sessions = write_version(facts.sessions(t), f"{static}/sessions")
-    s.run_changelog(s.stock_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance"), sessions), sink, ck)
+    s.run_changelog(s.stock_updates(s.read_stream(spark, f"{root}/attendance.parquet", "attendance"), sessions), sink, ck, s.STOCK_KEY)
     return s.stock_by_station(spark, sink, t)
 
 
@@ -377,7 +377,7 @@ def stream_symptom_frequency(spark: SparkSession, root: str, run_dir: str | None
     sink, ck, static = _stream_dirs(spark, "symptom-frequency", run_dir)
     first_doses = write_version(s.first_doses(t), f"{static}/first_doses")
     reports = s.symptom_report_updates(s.read_stream(spark, f"{root}/diagnosis.parquet", "diagnosis"), t.symptom, first_doses)
-    s.run_changelog(reports, sink, ck)
+    s.run_changelog(reports, sink, ck, s.REPORTS_KEY)
     return s.symptom_frequency(spark, sink, t)
 
 

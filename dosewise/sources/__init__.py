@@ -14,7 +14,7 @@ from dosewise.catalog import RAW_SCHEMAS, TABLE_NAMES, Tables, read_table, table
 
 __all__ = [
     "RAW_SCHEMAS", "TABLE_NAMES", "Tables", "read_table", "table_path",
-    "work_dir", "new_run_dir", "write_version", "read_version", "pin", "with_row_index", "append_table",
+    "work_dir", "new_run_dir", "write_version", "newest_version", "read_version", "pin", "with_row_index", "append_table",
     "create_tables", "jdbc_options", "read_jdbc",
 ]
 
@@ -45,13 +45,14 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_version(df: DataFrame, table_dir: str) -> DataFrame:
+def write_version(df: DataFrame, table_dir: str, stamp: str | None = None) -> DataFrame:
     """Replaces a derived table by writing a new version beside the old ones, and returns it.
 
     Nothing is deleted. A version counts once its name is recorded under
-    ``<table_dir>/complete``, which happens after its last row is stored.
+    ``<table_dir>/complete``, which happens after its last row is stored. Versions sort by
+    their ``stamp``, the current time if none is given.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    stamp = stamp or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{stamp}-{uuid.uuid4().hex[:8]}"
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(f"{table_dir}/rows/{version}")
@@ -59,12 +60,17 @@ def write_version(df: DataFrame, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/rows/{version}")
 
 
-def read_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest complete version of a derived table, or None if there is none."""
+def newest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The name of the newest complete version of a derived table, or None if there is none."""
     try:
-        newest = spark.read.schema("version string").parquet(f"{table_dir}/complete/*").agg(F.max("version")).first()[0]
+        return spark.read.schema("version string").parquet(f"{table_dir}/complete/*").agg(F.max("version")).first()[0]
     except AnalysisException:
         return None
+
+
+def read_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest complete version of a derived table, or None if there is none."""
+    newest = newest_version(spark, table_dir)
     return spark.read.parquet(f"{table_dir}/rows/{newest}") if newest else None
 
 

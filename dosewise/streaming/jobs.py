@@ -7,7 +7,9 @@ current result. Two sinks are used:
 * **changelog** (aggregations, update mode): each micro-batch appends its updated rows
   tagged with the micro-batch id; the current value of a key is its rows from the
   highest id. A micro-batch replayed after a failure appends identical rows, which the
-  reader collapses, so restarts never double count.
+  reader collapses, so restarts never double count. Once the changes outnumber the
+  current rows, the current rows are stored as a snapshot, and later changes go to a
+  folder that belongs to it. Readers need only the newest snapshot and its changes.
 * **files** (append-only results): Spark's exactly-once file sink.
 
 State (deduplication sets, per-key aggregates, latest legs) lives in the checkpoint,
@@ -17,23 +19,24 @@ still count, so state is kept for every key.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from dosewise.catalog import RAW_SCHEMAS, Tables
 from dosewise.functions import date_label, parse_date_cell
 from dosewise.operators import latest_per_key, running_count
 from dosewise.plans import facts
+from dosewise.sources import newest_version, write_version
 
 BATCH_COL = "_micro_batch"
+COMPACT_EVERY = 20
 
 # The stateful function below runs in Python workers; shipping this module by value lets
 # it run on executors where the package is not installed.
@@ -54,16 +57,66 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: i
     return reader.parquet(path)
 
 
-def run_changelog(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> None:
-    """Runs an update-mode streaming plan, appending each micro-batch's updated rows."""
+def run_changelog(
+    df: DataFrame, sink: str, checkpoint: str, key: Sequence[str], available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Runs an update-mode streaming plan, appending each micro-batch's updated rows.
+
+    ``key`` names the columns whose rows a later micro-batch replaces. After every
+    ``compact_every`` micro-batches the changelog is compacted if it has grown enough.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
+        spark = batch.sparkSession
+        changes = _changes_dir(sink, newest_version(spark, f"{sink}/snapshots"))
+        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, sink, key, batch_id)
 
     writer = df.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
     _run(writer, available_now)
 
 
+def _changes_dir(sink: str, snapshot: str | None) -> str:
+    return f"{sink}/changes/{snapshot or 'first'}"
+
+
+def _snapshot_and_changes(spark: SparkSession, sink: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The newest complete snapshot and the changes made since; None for what does not exist yet."""
+    newest = newest_version(spark, f"{sink}/snapshots")
+    snapshot = spark.read.parquet(f"{sink}/snapshots/rows/{newest}") if newest else None
+    try:
+        return snapshot, spark.read.parquet(_changes_dir(sink, newest))
+    except AnalysisException:
+        if snapshot is None:
+            raise
+        return snapshot, None
+
+
+def compact(spark: SparkSession, sink: str, key: Sequence[str], batch_id: int) -> bool:
+    """Stores the current rows as a new snapshot once the changes since the last are at least as many.
+
+    Each snapshot therefore costs no more than the changes it replaces, and a reader sees at
+    most about twice the current rows. A snapshot counts only when it is complete: if this is
+    stopped halfway, the earlier snapshot and its changes, which are kept, still hold everything.
+    Returns whether a snapshot was stored.
+    """
+    snapshot, changes = _snapshot_and_changes(spark, sink)
+    if changes is None or (snapshot is not None and changes.count() < snapshot.count()):
+        return False
+    write_version(_latest_rows(snapshot, changes, key), f"{sink}/snapshots", stamp=f"{batch_id:019d}")
+    return True
+
+
+def _latest_rows(snapshot: DataFrame | None, changes: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """For each key, the distinct rows of its latest micro-batch."""
+    if changes is None:
+        return snapshot
+    log = changes if snapshot is None else snapshot.unionByName(changes)
+    return latest_per_key(log.distinct(), key, BATCH_COL)
+
+
 def run_files(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True, partition_by: str | None = None) -> None:
     """Runs an append-mode streaming plan into Spark's exactly-once Parquet file sink.
 
@@ -80,63 +133,59 @@ def _run(writer, available_now: bool) -> None:
     query.awaitTermination()
 
 
-def current(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
+def current(spark: SparkSession, sink: str, key: Sequence[str]) -> DataFrame:
     """The current rows of a changelog: for each key, the rows of its latest micro-batch."""
-    log = spark.read.parquet(sink).distinct()
-    return latest_per_key(log, key, BATCH_COL).drop(BATCH_COL)
+    return _latest_rows(*_snapshot_and_changes(spark, sink), key).drop(BATCH_COL)
 
 
 # Daily doses per station
+DAILY_DOSES_KEY = ("session_date", "station")
+
+
 def daily_dose_updates(attendance: DataFrame) -> DataFrame:
     rows = attendance.dropDuplicates(["session_date", "station", "patient_id"])
     return rows.groupBy("session_date", "station").agg(F.count(F.lit(1)).alias("doses"))
 
 
 def daily_doses(spark: SparkSession, sink: str) -> DataFrame:
-    return current(spark, sink, ["session_date", "station"])
+    return current(spark, sink, DAILY_DOSES_KEY)
 
 
 # Running number of people with a first dose
+FIRST_DOSE_KEY = ("patient_id",)
+
+
 def first_dose_updates(attendance: DataFrame) -> DataFrame:
     return attendance.groupBy("patient_id").agg(F.min("session_date").alias("first_date"))
 
 
 def cumulative_vaccinated(spark: SparkSession, sink: str) -> DataFrame:
-    firsts = current(spark, sink, ["patient_id"])
+    firsts = current(spark, sink, FIRST_DOSE_KEY)
     out = running_count(firsts.select(F.col("first_date").alias("date")), "date")
     return out.select("date", date_label("date").alias("label"), "total")
 
 
 # Latest location of every batch
-LEG_STATE = "latest string, legs string"
+LOCATION_KEY = ("batch_id",)
+LEG_COLS = ["to_station", "from_station", "arrived_on", "departed_on"]
+LEG_STATE = "to_station array<string>, from_station array<string>, arrived_on date, departed_on array<date>"
 LEG_OUT = "batch_id string, to_station string, arrived_on date, legs bigint"
 
 
-def _latest_legs(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps, per batch, the latest arrival date and the distinct legs that arrived then."""
-    latest, legs = (state.get if state.exists else (None, "[]"))
-    seen = {tuple(x) for x in json.loads(legs)}
-    for pdf in pdfs:
-        pdf = pdf[pdf["arrived_on"].notna()]
-        for row in pdf.itertuples(index=False):
-            day = row.arrived_on.isoformat() if hasattr(row.arrived_on, "isoformat") else str(row.arrived_on)[:10]
-            leg = (row.to_station, row.from_station, str(row.departed_on)[:10])
-            if latest is None or day > latest:
-                latest, seen = day, {leg}
-            elif day == latest:
-                seen.add(leg)
-    if latest is None:
+def _latest_legs(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keeps, per batch, the distinct legs with the latest arrival date; legs without one don't count."""
+    kept = pd.DataFrame(dict(zip(LEG_COLS, state.get)) if state.exists else {}, columns=LEG_COLS, dtype=object)
+    for frame in frames:
+        legs = pd.concat([kept, frame.loc[frame["arrived_on"].notna(), LEG_COLS].astype(object)])
+        kept = legs[legs["arrived_on"] == legs["arrived_on"].max()].drop_duplicates()
+    if kept.empty:
         return
-    state.update((latest, json.dumps(sorted(seen))))
-    counts: dict[str, int] = {}
-    for to_station, _, _ in seen:
-        counts[to_station] = counts.get(to_station, 0) + 1
-    yield pd.DataFrame({
-        "batch_id": [key[0]] * len(counts),
-        "to_station": list(counts),
-        "arrived_on": [dt.date.fromisoformat(latest)] * len(counts),
-        "legs": list(counts.values()),
-    })
+    kept = kept.astype(object).where(kept.notna(), None)
+    state.update((
+        kept["to_station"].tolist(), kept["from_station"].tolist(), kept["arrived_on"].iloc[0], kept["departed_on"].tolist(),
+    ))
+    places = kept.groupby(["to_station", "arrived_on"], dropna=False).size().reset_index(name="legs")
+    yield places.assign(batch_id=key[0])[["batch_id", "to_station", "arrived_on", "legs"]]
 
 
 def batch_location_updates(transport: DataFrame) -> DataFrame:
@@ -147,10 +196,13 @@ def batch_location_updates(transport: DataFrame) -> DataFrame:
 
 
 def batch_locations(spark: SparkSession, sink: str) -> DataFrame:
-    return current(spark, sink, ["batch_id"]).select("batch_id", "to_station", "arrived_on", "legs")
+    return current(spark, sink, LOCATION_KEY).select("batch_id", "to_station", "arrived_on", "legs")
 
 
 # Stock balance per station
+STOCK_KEY = ("station", "batch_id")
+
+
 def stock_updates(attendance: DataFrame, sessions: DataFrame) -> DataFrame:
     """Doses given per station and batch; ``sessions`` are distinct."""
     rows = attendance.dropDuplicates(["session_date", "station", "patient_id"])
@@ -159,7 +211,7 @@ def stock_updates(attendance: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def stock_by_station(spark: SparkSession, sink: str, t: Tables) -> DataFrame:
-    given = current(spark, sink, ["station", "batch_id"])
+    given = current(spark, sink, STOCK_KEY)
     used = given.join(t.batch.select("batch_id", "type_id", "amount"), "batch_id", "left").select(
         "station", "type_id", (F.col("amount") - F.col("given")).alias("doses_left")
     )
@@ -170,6 +222,9 @@ def stock_by_station(spark: SparkSession, sink: str, t: Tables) -> DataFrame:
 
 
 # Symptom frequency per vaccine type
+REPORTS_KEY = ("type_id", "symptom")
+
+
 def first_doses(t: Tables) -> DataFrame:
     """The date of each patient's first dose of each listed vaccine type."""
     doses = facts.listed_type_doses(t, distinct=False)
@@ -188,7 +243,7 @@ def symptom_report_updates(diagnosis: DataFrame, symptoms: DataFrame, firsts: Da
 
 
 def symptom_frequency(spark: SparkSession, sink: str, t: Tables) -> DataFrame:
-    reports = current(spark, sink, ["type_id", "symptom"])
+    reports = current(spark, sink, REPORTS_KEY)
     totals = facts.listed_type_doses(t, distinct=False).groupBy("type_id").agg(
         F.count_distinct("patient_id").alias("patients")
     )

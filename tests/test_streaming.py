@@ -38,7 +38,7 @@ def odd(data_dir):
     return root
 
 
-def _resume(spark, table, updates, odd, tmp):
+def _resume(spark, table, updates, key, odd, tmp, compact_every=s.COMPACT_EVERY):
     """Streams the first parts, stops, then resumes with the rest from the checkpoint."""
     t = Tables.open(spark, odd)
     src = f"{tmp}/src"
@@ -48,45 +48,77 @@ def _resume(spark, table, updates, odd, tmp):
     for name in staged[:2]:
         os.rename(f"{tmp}/staged/{name}", f"{src}/{name}")
     sink, ck = f"{tmp}/sink", f"{tmp}/ck"
-    s.run_changelog(updates(s.read_stream(spark, f"{src}/*", table, files_per_trigger=1)), sink, ck)
+    s.run_changelog(updates(s.read_stream(spark, f"{src}/*", table, files_per_trigger=1)), sink, ck, key, compact_every=compact_every)
     for name in staged[2:]:
         os.rename(f"{tmp}/staged/{name}", f"{src}/{name}")
-    s.run_changelog(updates(s.read_stream(spark, f"{src}/*", table, files_per_trigger=1)), sink, ck)
+    s.run_changelog(updates(s.read_stream(spark, f"{src}/*", table, files_per_trigger=1)), sink, ck, key, compact_every=compact_every)
     return t, sink
 
 
 def test_daily_doses_resume(spark, odd):
     tmp = tempfile.mkdtemp(prefix="stream-test-")
-    t, sink = _resume(spark, "attendance", s.daily_dose_updates, odd, tmp)
+    t, sink = _resume(spark, "attendance", s.daily_dose_updates, s.DAILY_DOSES_KEY, odd, tmp)
     assert_same(spark_rows(s.daily_doses(spark, sink)), sql_rows(duck(odd), s.DAILY_DOSES_SQL))
 
 
 def test_cumulative_vaccinated_resume(spark, odd):
     tmp = tempfile.mkdtemp(prefix="stream-test-")
-    t, sink = _resume(spark, "attendance", s.first_dose_updates, odd, tmp)
+    t, sink = _resume(spark, "attendance", s.first_dose_updates, s.FIRST_DOSE_KEY, odd, tmp)
     assert_same(spark_rows(s.cumulative_vaccinated(spark, sink)), sql_rows(duck(odd), coverage.CUMULATIVE_VACCINATED_SQL))
 
 
 def test_batch_location_resume(spark, odd):
     tmp = tempfile.mkdtemp(prefix="stream-test-")
-    t, sink = _resume(spark, "transport", s.batch_location_updates, odd, tmp)
+    t, sink = _resume(spark, "transport", s.batch_location_updates, s.LOCATION_KEY, odd, tmp)
     assert_same(spark_rows(s.batch_locations(spark, sink)), sql_rows(duck(odd), logistics.BATCH_LATEST_LOCATION_SQL))
 
 
 def test_stock_balance_resume(spark, odd):
     tmp = tempfile.mkdtemp(prefix="stream-test-")
     t = Tables.open(spark, odd)
-    _, sink = _resume(spark, "attendance", lambda df: s.stock_updates(df, facts.sessions(t)), odd, tmp)
+    _, sink = _resume(spark, "attendance", lambda df: s.stock_updates(df, facts.sessions(t)), s.STOCK_KEY, odd, tmp)
     assert_same(spark_rows(s.stock_by_station(spark, sink, t)), sql_rows(duck(odd), logistics.STOCK_BY_STATION_SQL))
 
 
 def test_symptom_frequency_resume(spark, odd):
     tmp = tempfile.mkdtemp(prefix="stream-test-")
     t = Tables.open(spark, odd)
-    _, sink = _resume(spark, "diagnosis", lambda df: s.symptom_report_updates(df, t.symptom, s.first_doses(t)), odd, tmp)
+    _, sink = _resume(spark, "diagnosis", lambda df: s.symptom_report_updates(df, t.symptom, s.first_doses(t)), s.REPORTS_KEY, odd, tmp)
     assert_same(spark_rows(s.symptom_frequency(spark, sink, t)), sql_rows(duck(odd), safety.SYMPTOM_FREQUENCY_SQL))
 
 
+def _stream_locations(spark, odd, **options):
+    tmp = tempfile.mkdtemp(prefix="stream-test-")
+    return _resume(spark, "transport", s.batch_location_updates, s.LOCATION_KEY, odd, tmp, **options)[1]
+
+
+def test_readers_use_the_snapshot_and_later_changes_only(spark, odd):
+    sink = _stream_locations(spark, odd, compact_every=2)
+    files = s.batch_locations(spark, sink).inputFiles()
+    assert not [f for f in files if "/changes/first/" in f]
+    assert [f for f in files if "/snapshots/rows/" in f]
+    assert_same(spark_rows(s.batch_locations(spark, sink)), sql_rows(duck(odd), logistics.BATCH_LATEST_LOCATION_SQL))
+
+
+def test_a_compaction_stopped_halfway_loses_nothing(spark, odd, monkeypatch):
+    """The rows of the new snapshot are stored, but its completion is never recorded."""
+    def stopped(df, table_dir, stamp):
+        df.write.parquet(f"{table_dir}/rows/{stamp}-stopped")
+        raise RuntimeError("stopped for the test")
+
+    tmp = tempfile.mkdtemp(prefix="stream-test-")
+    read = lambda: s.daily_dose_updates(s.read_stream(spark, f"{odd}/attendance.parquet", "attendance"))
+    with monkeypatch.context() as patch:
+        patch.setattr(s, "write_version", stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
+            s.run_changelog(read(), f"{tmp}/sink", f"{tmp}/ck", s.DAILY_DOSES_KEY, compact_every=1)
+    expected = sql_rows(duck(odd), s.DAILY_DOSES_SQL)
+    assert_same(spark_rows(s.daily_doses(spark, f"{tmp}/sink")), expected)
+    s.run_changelog(read(), f"{tmp}/sink", f"{tmp}/ck", s.DAILY_DOSES_KEY, compact_every=1)
+    assert_same(spark_rows(s.daily_doses(spark, f"{tmp}/sink")), expected)
+    assert "/snapshots/rows/" in "".join(s.daily_doses(spark, f"{tmp}/sink").inputFiles())
+
+
 @pytest.mark.parametrize("name,sql", [
     ("stream_critical_alerts", s.CRITICAL_ALERTS_SQL),
     ("stream_attendance_quarantine", s.ATTENDANCE_STATUS_SQL),
