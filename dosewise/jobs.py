@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.catalog import Tables
-from dosewise.plans import approx, coverage, declared, facts, loading, logistics, privacy, quality, safety, staffing, standard, supply
+from dosewise.plans import approx, coverage, declared, facts, loading, logistics, privacy, quality, records, safety, staffing, standard, supply
 from dosewise.sources import new_run_dir, read_version, with_row_index, work_dir, write_version
 
 
@@ -81,6 +81,10 @@ def symptom_onset_days(spark: SparkSession, root: str) -> DataFrame:
     return safety.symptom_onset_days(_t(spark, root))
 
 
+def symptom_signals(spark: SparkSession, root: str) -> DataFrame:
+    return safety.symptom_signals(_t(spark, root))
+
+
 def top_symptoms_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return safety.top_symptoms_by_gender(_t(spark, root))
 
@@ -450,3 +454,7 @@ def pseudonymise_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def standardise_values(spark: SparkSession, root: str) -> DataFrame:
     return standard.standardise_values(_t(spark, root), new_run_dir(spark, "standard"))
+
+
+def merge_patient_records(spark: SparkSession, root: str) -> DataFrame:
+    return records.merge_patient_records(_t(spark, root).patient, new_run_dir(spark, "merged-patients"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.catalog import Tables
@@ -138,6 +138,29 @@ def symptom_onset_days(t: Tables) -> DataFrame:
     )
 
 
+def symptom_signals(t: Tables) -> DataFrame:
+    """Symptoms reported out of proportion after one vaccine type compared with all others.
+
+    ``ratio`` is the proportional reporting ratio: the symptom's share of this type's reports
+    over its share of the other types' reports (null if they have none). A signal needs three
+    reports, twice the others' share and a chi-squared value of 4. The windows run over one row
+    per listed type and symptom, not over reports.
+    """
+    counts = symptom_onset_days(t).select("type_id", "symptom", F.col("reports"), F.col("reports").cast("double").alias("a"))
+    total = F.sum("a").over(Window.partitionBy(F.lit(0)))
+    parts = counts.select(
+        "type_id", "symptom", "reports", "a",
+        (F.sum("a").over(Window.partitionBy("type_id")) - F.col("a")).alias("b"),
+        (F.sum("a").over(Window.partitionBy("symptom")) - F.col("a")).alias("c"), total.alias("n"),
+    ).withColumn("d", F.col("n") - F.col("a") - F.col("b") - F.col("c"))
+    a, b, c, d = map(F.col, "abcd")
+    chi_squared = F.try_divide(F.col("n") * (a * d - b * c) * (a * d - b * c), (a + b) * (c + d) * (a + c) * (b + d))
+    signal = (a >= 3) & (a * (c + d) >= 2 * c * (a + b)) & (F.col("chi_squared") >= 4)
+    return parts.withColumn("chi_squared", chi_squared).select(
+        "type_id", "symptom", "reports", F.when(c > 0, F.try_divide(a * (c + d), (a + b) * c)).alias("ratio"), "chi_squared",
+        F.coalesce(signal, F.lit(False)).alias("signal"))
+
+
 # Reference SQL (DuckDB) over views named like the tables.
 SYMPTOM_FREQUENCY_SQL = f"""
 WITH {facts.DOSES_CTE.strip()},
@@ -259,3 +282,17 @@ SELECT type_id, symptom, count(*) AS reports, avg(diagnosed_on - anchor) AS mean
        CAST(max(diagnosed_on - anchor) AS INTEGER) AS max_days
 FROM rows GROUP BY type_id, symptom
 """
+
+SYMPTOM_SIGNALS_SQL = f"""
+WITH o AS ({SYMPTOM_ONSET_DAYS_SQL}),
+n AS (
+  SELECT x.type_id, x.symptom, x.reports, CAST(x.reports AS DOUBLE) AS a,
+    coalesce((SELECT sum(reports) FROM o WHERE type_id IS NOT DISTINCT FROM x.type_id AND symptom <> x.symptom), 0) AS b,
+    coalesce((SELECT sum(reports) FROM o WHERE type_id IS DISTINCT FROM x.type_id AND symptom = x.symptom), 0) AS c,
+    coalesce((SELECT sum(reports) FROM o WHERE type_id IS DISTINCT FROM x.type_id AND symptom <> x.symptom), 0) AS d
+  FROM o x),
+s AS (SELECT *, (a + b + c + d) * (a * d - b * c) ** 2 / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi_squared FROM n)
+SELECT type_id, symptom, reports, (a / (a + b)) / nullif(c / nullif(c + d, 0), 0) AS ratio, chi_squared,
+  coalesce(a >= 3 AND a * (c + d) >= 2 * c * (a + b) AND chi_squared >= 4, false) AS signal
+FROM s
+"""

@@ -25,9 +25,20 @@ SPELLINGS: dict[tuple[str, str], dict[str, tuple[str, ...]]] = {
 COLUMNS = [*SPELLINGS, ("diagnosis", "symptom")]
 
 
+def trimmed(value: Column) -> Column:
+    """A value without white space of any kind around it."""
+    return F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
+
+
 def comparable(value: Column) -> Column:
     """A value without white space of any kind around it, in lower case."""
-    return F.lower(F.regexp_replace(value, r"(?U)^\s+|\s+$", ""))
+    return F.lower(trimmed(value))
+
+
+def standard_value(table: str, column: str) -> Column:
+    """The standard form of a column with listed spellings; other values stay as they are."""
+    known = [F.lit(word) for standard, others in SPELLINGS[table, column].items() for key in (standard.lower(), *others) for word in (key, standard)]
+    return F.coalesce(F.try_element_at(F.create_map(*known), comparable(F.col(column))), F.col(column))
 
 
 def _spellings(spark: SparkSession, table: str, column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dosewise.catalog import RAW_SCHEMAS, TABLE_NAMES, Tables, read_table, table
 
 __all__ = [
     "RAW_SCHEMAS", "TABLE_NAMES", "Tables", "read_table", "table_path",
-    "work_dir", "new_run_dir", "write_version", "newest_version", "read_version", "pin", "with_row_index", "append_table",
+    "work_dir", "new_run_dir", "write_version", "complete_versions", "newest_version", "read_version", "pin", "with_row_index", "append_table",
     "create_tables", "jdbc_options", "read_jdbc",
 ]
 
@@ -60,12 +60,18 @@ def write_version(df: DataFrame, table_dir: str, stamp: str | None = None) -> Da
     return spark.read.parquet(f"{table_dir}/rows/{version}")
 
 
-def newest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The name of the newest complete version of a derived table, or None if there is none."""
+def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """The names of a derived table's complete versions, oldest first."""
     try:
-        return spark.read.schema("version string").parquet(f"{table_dir}/complete/*").agg(F.max("version")).first()[0]
+        found = spark.read.schema("version string").parquet(f"{table_dir}/complete/*").collect()
     except AnalysisException:
-        return None
+        return []
+    return sorted(row["version"] for row in found)
+
+
+def newest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The name of the newest complete version of a derived table, or None if there is none."""
+    return max(complete_versions(spark, table_dir), default=None)
 
 
 def read_version(spark: SparkSession, table_dir: str) -> DataFrame | None:

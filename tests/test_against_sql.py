@@ -20,6 +20,7 @@ CASES = {
     "symptom_frequency_by_gender": (jobs.symptom_frequency_by_gender, safety.SYMPTOM_FREQUENCY_BY_GENDER_SQL),
     "symptom_frequency_by_age_group": (jobs.symptom_frequency_by_age_group, safety.SYMPTOM_FREQUENCY_BY_AGE_GROUP_SQL),
     "symptom_onset_days": (jobs.symptom_onset_days, safety.SYMPTOM_ONSET_DAYS_SQL),
+    "symptom_signals": (jobs.symptom_signals, safety.SYMPTOM_SIGNALS_SQL),
     "patient_symptoms": (jobs.patient_symptoms, safety.PATIENT_SYMPTOMS_SQL),
     "top_symptoms_by_gender": (jobs.top_symptoms_by_gender, safety.TOP_SYMPTOMS_BY_GENDER_SQL),
     "critical_case_doses": (jobs.critical_case_doses, safety.CRITICAL_CASE_DOSES_SQL),
