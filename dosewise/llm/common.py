@@ -11,6 +11,8 @@ from dosewise.sources import new_run_dir
 
 # Rows a table may have to be broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+# The same for groups, whose rows are wider.
+BROADCAST_GROUPS = 250_000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -41,10 +43,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Joins rows to a stored table that has one row, and the number of its rows, for each key.
 
-    A key that holds over a thousandth of all rows would fill one task, so the rows of such keys
-    stay where they are and meet their groups, a thousand at most, by broadcast. All others
-    are joined by a shuffle. Rows without a group are left out.
+    Up to ``BROADCAST_GROUPS`` groups are sent to the rows. Of more, a key that holds over a
+    thousandth of all rows would fill one task, so the rows of such keys stay where they are and
+    meet their groups, a thousand at most, by broadcast. All others are joined by a shuffle.
+    Rows without a group are left out.
     """
+    if groups.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups), key)
     total = groups.agg(F.sum(size)).first()[0] or 0
     large = F.broadcast(groups.where(F.col(size) * 1000 > total))
     others = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col(size) * 1000 <= total), key)

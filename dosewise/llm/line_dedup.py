@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.common import ascii_lower, small_enough
+from dosewise.llm.common import ascii_lower, join_groups
 from dosewise.sources import pin
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -49,20 +49,19 @@ def drop_repeated_lines(
     repeated = (
         keyed.select("_id", F.explode(once).alias("_key"))
         .groupBy("_key").agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
-        .where(F.col("_docs") >= min_docs).select("_key", "_keeper")
+        .where(F.col("_docs") >= min_docs)
     )
-    repeated = small_enough(pin(repeated))  # a line that most documents hold isn't gathered in one task
     found = keyed.select("_id", F.posexplode("_keys").alias("_at", "_key")).where(F.col("_key").isNotNull())
     dropped = (
-        found.join(repeated, "_key").where(F.col("_id") != F.col("_keeper"))
+        join_groups(found, pin(repeated), "_key", "_docs").where(F.col("_id") != F.col("_keeper"))
         .groupBy("_id").agg(F.array_sort(F.collect_list("_at")).alias("_dropped"))
     )
     lines = _lines(F.col(text_col))
     joined = docs.join(dropped, docs[id_col] == dropped["_id"], "left")
-    text = F.when(F.col("_dropped").isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(
-        F.array_join(_without(lines, F.col("_dropped")), "\n"))
+    text = F.when(dropped["_dropped"].isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(
+        F.array_join(_without(lines, dropped["_dropped"]), "\n"))
     return joined.select(
         *[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
         F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size(dropped["_dropped"]), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.common import small_enough
+from dosewise.llm.common import join_groups, small_enough
 from dosewise.llm.shingles import shingle_sets
 from dosewise.sources import pin
 
@@ -236,8 +236,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kind = sketches.schema["id"].dataType.simpleString()
     alive = pin(_with_partners(sketches))
     # Equal sets: the smallest id stands for all.
-    members = alive.select("id", "n", "digest").join(alive.groupBy("n", "digest").agg(F.min("id").alias("rep")), ["n", "digest"]).select("id", "n", "rep")
-    members = pin(members)
+    equal = pin(alive.groupBy("digest").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")))
+    members = pin(join_groups(alive.select("id", "n", "digest"), equal, "digest", "copies").select("id", "n", "rep"))
     reps = members.where(F.col("id") == F.col("rep")).select("rep", "n")
 
     texts = docs.select(F.col(id_col).alias("rep"), F.col(text_col).alias("text"))

@@ -88,7 +88,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             rows = [statistics(text or "") for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], names=["row", "label"])
 
-    joined = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).select(docs[text_col], "_label")
+    joined = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).select(docs[text_col], sample["_label"])
     found = joined.mapInArrow(measured, "row array<double>, label int").toArrow()
     rows = np.array(found.column("row").to_pylist(), dtype=float).reshape(-1, len(statistics("")))
     return fit(rows, np.array(found.column("label").to_pylist(), dtype=int) == 1)

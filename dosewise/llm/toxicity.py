@@ -237,7 +237,7 @@ def train(
     parts = 1_000_000
     share = int(parts * min(1.0, max_rows / max(1, known.count())))
     sample = known.where(F.pmod(F.xxhash64("_id"), F.lit(parts)) < share)
-    rows = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).select(docs[text_col].alias("text"), "_label").distinct()
+    rows = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).select(docs[text_col].alias("text"), sample["_label"]).distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()

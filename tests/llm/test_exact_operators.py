@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dosewise.llm import common
 from dosewise.llm.bpe import Prefixes, Vocabulary, decode, encode, round_trip
 from dosewise.llm.decontamination import benchmark_hits
 from dosewise.llm.exact_dedup import exact_duplicates, frequent_digests
@@ -33,9 +34,15 @@ def texts():
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    """The texts with a further column whose name an operator uses itself."""
-    rows = [(i, text, -1) for i, text in texts.items()]
-    return spark.createDataFrame(rows, "doc_id long, text string, n_lines long").repartition(5)
+    """The texts with further columns whose names operators use themselves."""
+    rows = [(i, text, -1, -1) for i, text in texts.items()]
+    return spark.createDataFrame(rows, "doc_id long, text string, n_lines long, _dropped long").repartition(5)
+
+
+@pytest.fixture(params=[250_000, 0])
+def sent_groups(request, monkeypatch):
+    """Groups of equal rows are joined by both ways: sent to the rows, and by a shuffle beside the largest ones."""
+    monkeypatch.setattr(common, "BROADCAST_GROUPS", request.param)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +69,7 @@ def test_frequent_digests_are_found(spark):
     assert hashlib.sha256(b"often").digest() in found and len(found) <= 10
 
 
-def test_repeated_lines(docs, texts, no_docs):
+def test_repeated_lines(sent_groups, docs, texts, no_docs):
     key = lambda line: line.strip(" \t\n\r\x0b\x0c").translate(FOLD)
     holders = defaultdict(set)
     for i, text in texts.items():
@@ -80,7 +87,7 @@ def test_repeated_lines(docs, texts, no_docs):
     assert drop_repeated_lines(no_docs).count() == 0
 
 
-def test_similar_documents(docs, texts, no_docs):
+def test_similar_documents(sent_groups, docs, texts, no_docs):
     sets = {}
     for i, text in texts.items():
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", (text or "").translate(FOLD)) if w]

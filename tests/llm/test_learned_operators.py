@@ -18,7 +18,8 @@ def root(data_dir):
 
 @pytest.fixture(scope="module")
 def odd(spark):
-    return spark.createDataFrame(list(enumerate(odd_texts())), "doc_id long, text string")
+    """Odd texts, with a further column whose name the training uses itself."""
+    return spark.createDataFrame([(i, text, -1) for i, text in enumerate(odd_texts())], "doc_id long, text string, _label int")
 
 
 def accuracy(scored, labels, column):
