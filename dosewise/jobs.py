@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.catalog import Tables
-from dosewise.plans import approx, coverage, declared, facts, loading, logistics, privacy, quality, records, safety, staffing, standard, supply
+from dosewise.plans import appointments, approx, coverage, declared, facts, loading, logistics, privacy, quality, records, safety, staffing, standard, supply
 from dosewise.sources import new_run_dir, read_version, with_row_index, work_dir, write_version
 
 
@@ -443,6 +443,10 @@ def batch_recall(spark: SparkSession, root: str) -> DataFrame:
     return supply.batch_recall(_t(spark, root))
 
 
+def book_next_doses(spark: SparkSession, root: str) -> DataFrame:
+    return appointments.book_next_doses(_t(spark, root))
+
+
 def pseudonymise_registry(spark: SparkSession, root: str) -> DataFrame:
     """Makes a research copy with the secret in the environment variable PSEUDONYM_SECRET.
 
