@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,26 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tu
     return names, np.hstack([logs, np.log(share / max(1, share.sum()))]).astype(np.float32)
 
 
+def _totals(table: np.ndarray, texts: list[str]) -> np.ndarray:
+    """Log-likelihood of each text (rows) in each language (columns), up to a constant of the text.
+
+    A text is a sparse row of n-gram counts, with at most ``BUCKETS`` entries whatever its length. Blocks of
+    such rows are multiplied by the table at once; a block has at most three times as many entries.
+    """
+    blocks = np.cumsum([min(len(text), BUCKETS) for text in texts]) // (2 * BUCKETS)
+    totals = []
+    for _, block in groupby(zip(blocks, texts), key=itemgetter(0)):
+        buckets, counts = [], []
+        for _, text in block:
+            row = sum(np.bincount(found, minlength=BUCKETS) for found in _trigrams(text))
+            buckets.append(np.flatnonzero(row))
+            counts.append(row[buckets[-1]])
+        starts = np.cumsum([0, *map(len, buckets[:-1])])
+        weighted = table[np.concatenate(buckets)] * np.concatenate(counts)[:, None].astype(np.float64)
+        totals.append(np.add.reduceat(weighted, starts, axis=0))
+    return np.concatenate(totals) + table[BUCKETS]
+
+
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Predicts the language of whole texts.
 
@@ -70,19 +92,15 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
         for batch in batches:
-            langs, scores = [], []
-            for text in batch.column(1).to_pylist():
-                if not names or text is None or not _LETTER.search(text):
-                    langs.append("und")
-                    scores.append(0.0)
-                    continue
-                total = table[BUCKETS].astype(np.float64)
-                for found in _trigrams(text):
-                    total = total + table[found].sum(axis=0, dtype=np.float64)
-                best = int(total.argmax())
-                langs.append(names[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=[id_col, "lang_pred", "score"])
+            texts = batch.column(1).to_pylist()
+            lettered = [i for i, text in enumerate(texts) if names and text is not None and _LETTER.search(text)]
+            langs, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
+            if lettered:
+                total = _totals(table, [texts[i] for i in lettered])
+                best = total.argmax(axis=1)
+                langs[lettered] = np.array(names, object)[best]
+                scores[lettered] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores)], names=[id_col, "lang_pred", "score"])
 
     rows = docs.select(id_col, text_col)
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, lang_pred string, score double")

@@ -1,6 +1,8 @@
 """Classifiers on held-out documents, preference formatting and the corpus pipeline."""
 
+import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +89,26 @@ def test_languages_of_held_out_documents(spark, root, odd):
     assert {r["lang_pred"] for r in language_id.identify(odd, nothing).collect()} == {"und"}
 
 
+def test_language_scores_equal_a_sum_over_single_ngrams(spark, odd):
+    """Short texts and one longer than a block, in made-up languages, scored one n-gram at a time."""
+    texts = ["the cat sat on the mat", "le chat est là", "die Katze sitzt", "ab" * 40_000 + " the cat", "x", *["the cat le chat"] * 3, *odd_texts()]
+    docs = spark.createDataFrame([(i, text, "abc"[i % 3]) for i, text in enumerate(texts)], "doc_id long, text string, lang string").coalesce(1)
+    names, logs = language_id.train(docs)
+    found = language_id.identify(docs, (names, logs)).collect()
+    assert len(found) == len(texts) and names == ["a", "b", "c"]
+    for r in found:
+        text = texts[r["doc_id"]]
+        if r["lang_pred"] == "und":
+            assert r["score"] == 0 and not any(c.isalpha() for c in text or "")
+            continue
+        total = [float(row[-1]) for row in logs]
+        for bucket, n in Counter(int(b) for part in language_id._trigrams(text) for b in part).items():
+            total = [t + n * float(row[bucket]) for t, row in zip(total, logs)]
+        best = max(total)
+        assert r["score"] == pytest.approx(1 / sum(math.exp(t - best) for t in total), rel=1e-6)
+        assert total[names.index(r["lang_pred"])] == pytest.approx(best, rel=1e-9)
+
+
 def test_preference_pairs(spark):
     """Conversations made up for the test: a shared start, a missing side and nulls."""
     rows = [
