@@ -139,12 +139,18 @@ def test_benchmark_hits(spark, docs, texts, no_docs):
     assert len(clean) == len(texts) and not any(r["n_hit"] or r["contaminated"] for r in clean)
 
 
-def test_many_benchmark_windows_are_joined_without_anchors(docs, spark, monkeypatch):
+def test_many_benchmark_windows(docs, spark, monkeypatch):
+    """Over 30,000 windows that no document holds change nothing, nor does a filter too small for them."""
     table = spark.createDataFrame([(1, odd_texts()[13])], "item_id long, text string")
     columns = ["doc_id", "n_words", "n_hit", "items", "contaminated"]
     want = sorted(benchmark_hits(docs, table).select(columns).collect())
-    monkeypatch.setattr("dosewise.llm.decontamination.ANCHOR_LIMIT", 0)
-    assert sorted(benchmark_hits(docs, table).select(columns).collect()) == want
+    assert any(r["contaminated"] for r in want)
+    unheard = spark.range(2, 5).select(F.col("id").alias("item_id"), F.expr(
+        "array_join(transform(sequence(1, 10500), i -> concat('unheard', i * id)), ' ')").alias("text"))
+    many = table.unionByName(unheard)
+    assert sorted(benchmark_hits(docs, many).select(columns).collect()) == want
+    monkeypatch.setattr("dosewise.llm.decontamination.FILTER_BITS", 1024)
+    assert sorted(benchmark_hits(docs, many).select(columns).collect()) == want
 
 
 def test_bpe_matches_tiktoken_and_decodes(docs, texts, no_docs):
