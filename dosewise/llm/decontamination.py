@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from dosewise.sources import pin
 
 # Between words: ASCII other than letters and digits. Every other character is part of one.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Greatest size of the bit filter that the scan tests windows with: 2 MB, whatever the benchmark's size.
+# Benchmark windows whose anchors are compiled into the scan as a set; more go into a bit filter.
+ANCHOR_LIMIT = 20_000
+# Greatest size of that filter: 2 MB, whatever the benchmark's size.
 FILTER_BITS = 1 << 24
 
 
@@ -26,24 +29,19 @@ def _anchor(words: Column, at: Column, length: int) -> Column:
     return F.xxhash64(F.get(words, at), F.get(words, at + length // 2), F.get(words, at + (length - 1)))
 
 
-def _windows(words: Column, length: int, known: Column | None = None, bits: int = 0) -> Column:
-    """Start, length and hashes of each run of ``length`` words, or of those that pass a filter of known anchors."""
+def _windows(words: Column, length: int, known: Callable[[Column], Column] | None = None) -> Column:
+    """Start, length and hashes of each run of ``length`` words, or of those whose anchor may be ``known``."""
     starts = F.sequence(F.lit(0), F.size(words) - length)
-    found = F.transform(starts, lambda i: F.struct(i.alias("at"), _anchor(words, i, length).alias("anchor")))
     if known is not None:
-        def passes(window: Column) -> Column:
-            bit = window["anchor"].bitwiseAND(F.lit(bits - 1))
-            return F.getbit(F.get(known, F.shiftright(bit, 5).cast("int")), bit.bitwiseAND(F.lit(31)).cast("int")) == 1
+        starts = F.filter(starts, lambda i: known(_anchor(words, i, length)))
+    window = lambda i: F.struct(
+        i.alias("at"), F.lit(length).alias("length"), _anchor(words, i, length).alias("anchor"),
+        F.xxhash64(F.slice(words, i + 1, F.lit(length))).alias("key"))
+    return F.when(F.size(words) >= length, F.transform(starts, window)).otherwise(F.array())
 
-        found = F.filter(found, passes)
-    whole = lambda window: F.struct(
-        window["at"].alias("at"), F.lit(length).alias("length"), window["anchor"].alias("anchor"),
-        F.xxhash64(F.slice(words, window["at"] + 1, F.lit(length))).alias("key"))
-    return F.when(F.size(words) >= length, F.transform(found, whole)).otherwise(F.array())
 
-
-def _anchor_filter(table: DataFrame) -> tuple[Column, int]:
-    """A constant array with a bit set for each anchor, in groups of 32, and its number of bits.
+def _anchor_filter(table: DataFrame) -> Callable[[Column], Column]:
+    """A test of anchors against a constant array with a bit set for each known one, in groups of 32.
 
     With 128 bits for each window, fewer than one unknown window in 100 passes. If ``FILTER_BITS`` doesn't
     allow for that many, more pass; the lookup that follows sorts them out.
@@ -55,7 +53,13 @@ def _anchor_filter(table: DataFrame) -> tuple[Column, int]:
     held = [0] * (bits // 32)
     for row in groups.collect():  # at most bits / 32 rows
         held[row["at"]] = row["held"]
-    return F.from_json(F.lit(json.dumps(held)), "array<bigint>"), bits  # Spark folds it into one constant
+    known = F.from_json(F.lit(json.dumps(held)), "array<bigint>")  # Spark folds it into one constant
+
+    def passes(anchor: Column) -> Column:
+        at = anchor.bitwiseAND(F.lit(bits - 1))
+        return F.getbit(F.get(known, F.shiftright(at, 5).cast("int")), at.bitwiseAND(F.lit(31)).cast("int")) == 1
+
+    return passes
 
 
 def benchmark_hits(
@@ -74,7 +78,7 @@ def benchmark_hits(
 
     Windows are looked up by a hash of all their words in a broadcast table, and a match
     counts only if a separate hash of three of them agrees. That second hash also is the
-    first test: a bit filter inside the scan passes over most windows with an unknown one. No document is
+    first test: windows with an unknown one are passed over inside the scan (nearly all of them if the benchmark is large). No document is
     shuffled before the lookup. A benchmark too large to broadcast is joined by a shuffle.
     """
     item_words = items.select(F.col(item_col).cast("string").alias("item"), _word_hashes(F.col(item_text_col)).alias("words"))
@@ -89,12 +93,17 @@ def benchmark_hits(
         found = item_words.where(length == n).select("item", F.explode(_windows(F.col("words"), n)).alias("w"))
         table = table.unionByName(found.groupBy("w.length", "w.anchor", "w.key").agg(F.collect_set("item").alias("items")))
     table = pin(table)
-    known, bits = _anchor_filter(table)
+    if table.count() <= ANCHOR_LIMIT:
+        rows = table.select("length", "anchor").distinct().collect()
+        anchors = {n: [r["anchor"] for r in rows if r["length"] == n] for n in lengths}
+        known = {n: (lambda anchor, held=anchors[n]: anchor.isin(held)) for n in lengths}
+    else:
+        known = dict.fromkeys(lengths, _anchor_filter(table))
 
     words = docs.select(F.col(id_col).alias("id"), _word_hashes(F.col(text_col)).alias("words"))
     marker = F.array(F.struct(
         F.lit(-1).alias("at"), F.lit(0).alias("length"), F.lit(0).cast("long").alias("anchor"), F.lit(0).cast("long").alias("key")))
-    windows = F.concat(marker, *[_windows(F.col("words"), n, known, bits) for n in lengths])
+    windows = F.concat(marker, *[_windows(F.col("words"), n, known[n]) for n in lengths])
     found = words.select("id", F.size("words").alias("n_words"), F.explode(windows).alias("w"))
     table = small_enough(table.select(F.col("key").alias("_key"), F.col("anchor").alias("_anchor"), "items"))
     hits = found.join(table, (F.col("w.key") == F.col("_key")) & (F.col("w.anchor") == F.col("_anchor")))
