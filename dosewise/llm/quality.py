@@ -1,4 +1,9 @@
-"""Quality classifier: a pairwise (Bradley-Terry) ranking of documents by text statistics."""
+"""Quality classifier: a pairwise (Bradley-Terry) ranking of documents by text statistics.
+
+It is learned from all labelled documents, and from every pair of a good and a bad one. The loss of a pair depends
+only on the difference of two scores. So in each step the documents are gathered into narrow bins of equal scores,
+by Spark, and the pairs of bins stand for the pairs of documents; only sums per bin reach the driver.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_ROWS = 20_000  # labelled documents that the ranking is learned from, at most
-PAIRS = 200_000  # preference pairs drawn from them
+from dosewise.llm.common import small_enough, stored
+
+BINS = 512  # of scores, per label
+STEPS = 25  # at most
 THRESHOLD = 0.3  # score at the learned quantile
 
 
@@ -46,52 +53,129 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
 
 
-def fit(rows: np.ndarray, good: np.ndarray, ridge: float = 1e-4) -> Ranking:
-    """Learns weights so that a good document outscores a bad one.
+def _roots(batch: pa.RecordBatch, size: int) -> np.ndarray:
+    return np.sqrt(batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, size))
+
+
+def _bins(rows: DataFrame, weights: np.ndarray, low: float, high: float) -> dict[str, np.ndarray]:
+    """Sums over the documents of each label whose scores lie from ``low`` to ``high``, for each of ``BINS`` equal bins.
 
-    Minimises the logistic loss of the differences between the statistics of a good and a
-    bad document, over random pairs, by Newton steps. The cut is the quantile of the training
+    ``n``, ``score``, ``x`` and ``xx`` are the number of documents and the sums of their scores, root statistics and
+    products of two of these; ``least`` and ``most`` are the outer scores. Each has a row for bad documents and one for good ones.
+    """
+    size = len(weights)
+    width = max((high - low) / BINS, np.finfo(float).tiny)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2 * BINS, 2 + size + size * size))
+        least, most = np.full(2 * BINS, np.inf), np.full(2 * BINS, -np.inf)
+        for batch in batches:
+            x = _roots(batch, size)
+            raw = _scores(x, weights)
+            inside = (raw >= low) & (raw <= high)
+            x, raw, good = x[inside], raw[inside], batch.column(1).to_numpy(zero_copy_only=False)[inside] == 1
+            at = np.minimum((raw - low) / width, BINS - 1).astype(int) + BINS * good
+            np.minimum.at(least, at, raw)
+            np.maximum.at(most, at, raw)
+            order = np.argsort(at, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(at[order])) + 1):
+                if len(part):
+                    sums[at[part[0]]] += np.concatenate([[len(part), raw[part].sum()], x[part].sum(axis=0), (x[part].T @ x[part]).ravel()])
+        held = np.flatnonzero(sums[:, 0])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(held, pa.int32()), pa.array(least[held]), pa.array(most[held]), *map(pa.array, sums[held].T.copy())],
+            names=["bin", "least", "most", *(f"s{i}" for i in range(sums.shape[1]))])
+
+    columns = [f"s{i}" for i in range(2 + size + size * size)]
+    schema = "bin int, least double, most double, " + ", ".join(f"{c} double" for c in columns)
+    found = rows.mapInArrow(summed, schema).groupBy("bin").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"), *[F.sum(c).alias(c) for c in columns]).toArrow()
+    at = found.column("bin").to_numpy()
+    sums, least, most = np.zeros((2 * BINS, len(columns))), np.full(2 * BINS, np.inf), np.full(2 * BINS, -np.inf)
+    for i, c in enumerate(columns):
+        sums[at, i] = found.column(c).to_numpy()
+    least[at], most[at] = found.column("least").to_numpy(), found.column("most").to_numpy()
+    return {
+        "n": sums[:, 0].reshape(2, -1), "score": sums[:, 1].reshape(2, -1), "x": sums[:, 2 : 2 + size].reshape(2, BINS, size),
+        "xx": sums[:, 2 + size :].reshape(2, BINS, size, size), "least": least.reshape(2, -1), "most": most.reshape(2, -1)}
+
+
+def _scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (x * weights).sum(axis=1)  # unlike a matrix product, the same in batches of any size
+
+
+def _bounds(rows: DataFrame, weights: np.ndarray) -> tuple[float, float]:
+    """The least and the greatest score."""
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                raw = _scores(_roots(batch, len(weights)), weights)
+                yield pa.RecordBatch.from_arrays([pa.array([raw.min()]), pa.array([raw.max()])], names=["low", "high"])
+
+    return tuple(rows.mapInArrow(ends, "low double, high double").agg(F.min("low"), F.max("high")).first())
+
+
+def _cut(rows: DataFrame, weights: np.ndarray, bad: int) -> float:
+    """The middle between the two scores that part the ``bad`` lowest of all documents from the others, so that ties don't fall on it."""
+    low, high = _bounds(rows, weights)
+    below = 0  # how many documents lie below the bins
+    while True:
+        bins = _bins(rows, weights, low, high)
+        n, least, most = bins["n"].sum(axis=0), bins["least"].min(axis=0), bins["most"].max(axis=0)
+        held = np.flatnonzero(n)
+        upto = below + np.cumsum(n[held])
+        i = int(np.searchsorted(upto, bad))  # the bin with the last of the lowest scores
+        if upto[i] == bad:
+            return float((most[held[i]] + least[held[i + 1]]) / 2) if i + 1 < len(held) else float(most[held[i]])
+        if least[held[i]] == most[held[i]]:
+            return float(least[held[i]])
+        below, low, high = (upto[i - 1] if i else below), float(least[held[i]]), float(most[held[i]])
+
+
+def fit(rows: DataFrame, ridge: float = 1e-4) -> Ranking:
+    """Learns weights so that a good document outscores a bad one, from stored rows of statistics (``row``) and a ``label``.
+
+    Minimises the mean logistic loss of the differences between the statistics of a good and a
+    bad document, over all such pairs, by Newton steps. The cut is the quantile of the training
     scores at the share of bad documents. Without both labels nothing can be ranked, and all
     documents get the same score.
     """
-    rows = np.sqrt(rows)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    weights = np.zeros(rows.shape[1])
-    if not len(better) or not len(worse):
-        return Ranking(weights, -10.0 if len(better) else 10.0)
-    rng = np.random.default_rng(0)
-    gaps = rows[rng.choice(better, PAIRS)] - rows[rng.choice(worse, PAIRS)]
-    for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
-        gradient = gaps.T @ wrong / PAIRS - ridge * weights
-        curve = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / PAIRS + ridge * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, gradient)
-    raw = rows @ weights
-    # Between the two scores beside the quantile, so that ties don't fall on the cut.
-    order, at = np.sort(raw), len(worse)
-    return Ranking(weights, float((order[at - 1] + order[min(at, len(order) - 1)]) / 2))
-
-
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = TRAINING_ROWS) -> Ranking:
-    """Learns a ranking from labelled documents (1 good, 0 bad; null labels are left out).
-
-    If there are more than ``max_rows`` labels, an even sample by a hash of the id is used.
-    Only the statistics of those documents reach the driver.
+    size = len(statistics(""))
+    weights = np.zeros(size)
+    n_bad, n_good = (int(n) for n in rows.agg(F.count_if(F.col("label") != 1), F.count_if(F.col("label") == 1)).first())
+    if not n_bad or not n_good:
+        return Ranking(weights, -10.0 if n_good else 10.0)
+    for _ in range(STEPS):
+        bins = _bins(rows, weights, *_bounds(rows, weights))
+        n, x, xx = bins["n"], bins["x"], bins["xx"]
+        at = bins["score"] / np.maximum(n, 1)
+        wrong = 1 / (1 + np.exp(np.clip(at[1][:, None] - at[0][None, :], -500, 500)))  # good bins x bad bins
+        pairs = n_good * n_bad
+        gradient = ((wrong @ n[0]) @ x[1] - (n[1] @ wrong) @ x[0]) / pairs - ridge * weights
+        steep = wrong * (1 - wrong)
+        crossed = x[1].T @ steep @ x[0]
+        curve = np.tensordot(steep @ n[0], xx[1], 1) + np.tensordot(n[1] @ steep, xx[0], 1) - crossed - crossed.T
+        step = np.linalg.solve(curve / pairs + ridge * np.eye(size), gradient)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3 * max(1.0, np.abs(weights).max()):
+            break
+    return Ranking(weights, _cut(rows, weights, n_bad))
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Ranking:
+    """Learns a ranking from all labelled documents (1 good, 0 bad; null labels are left out).
+
+    Their statistics are stored in the shared folder, as they are read several times.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-    parts = 1_000_000
-    share = int(parts * min(1.0, max_rows / max(1, known.count())))
-    sample = known.where(F.pmod(F.xxhash64("_id"), F.lit(parts)) < share)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [statistics(text or "") for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], names=["row", "label"])
 
-    joined = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).select(docs[text_col], sample["_label"])
-    found = joined.mapInArrow(measured, "row array<double>, label int").toArrow()
-    rows = np.array(found.column("row").to_pylist(), dtype=float).reshape(-1, len(statistics("")))
-    return fit(rows, np.array(found.column("label").to_pylist(), dtype=int) == 1)
+    joined = docs.join(small_enough(known), docs[id_col] == known["_id"]).select(docs[text_col], known["_label"])
+    return fit(stored(joined.mapInArrow(measured, "row array<double>, label int"), "statistics"))
 
 
 def score(docs: DataFrame, ranking: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

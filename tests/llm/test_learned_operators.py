@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,19 @@ def test_quality_and_toxicity_of_held_out_documents(spark, root, odd):
     assert len(scores) == odd.count() and all(0 <= r["score"] <= 1 for r in scores)
 
 
+def test_quality_is_learned_from_every_pair_of_labelled_documents(spark):
+    """At the learned weights, the loss over all pairs of made-up statistics no longer falls in any direction."""
+    rng = np.random.default_rng(1)
+    x, good = rng.random((600, len(quality.statistics("")))), rng.random(600) < 0.7
+    x[good, 0] *= 0.6
+    rows = spark.createDataFrame([(r.tolist(), int(g)) for r, g in zip(x, good)], "row array<double>, label int").repartition(5)
+    found = quality.fit(rows)
+    gaps = (np.sqrt(x[good])[:, None] - np.sqrt(x[~good])[None]).reshape(-1, x.shape[1])
+    slope = gaps.T @ (1 / (1 + np.exp(gaps @ found.weights))) / len(gaps) - 1e-4 * found.weights
+    assert np.abs(found.weights).max() > 1 and np.abs(slope).max() < 1e-4
+    assert (np.sqrt(x) @ found.weights < found.cut).sum() == (~good).sum()
+
+
 @pytest.fixture(scope="module")
 def decoder():
     """Learns letters from a few words made up for the test."""
