@@ -188,25 +188,39 @@ def patients_without_doses(t: Tables) -> DataFrame:
     )
 
 
+def _dealt_by_patient(t: Tables, rows: int = 1_000_000) -> Tables:
+    """Deals patients and their doses out by patient, once for all steps that follow.
+
+    The number of partitions grows with the tables, so a task gets about ``rows`` rows whatever their size.
+    """
+    most = max(t.attendance.count(), t.patient.count())
+    parts = max(t.spark.sparkContext.defaultParallelism, -(-most // rows))
+    dealt = lambda df: df.where(F.col("patient_id").isNotNull()).repartition(parts, "patient_id")
+    return t.replace(attendance=dealt(t.attendance), patient=dealt(t.patient))
+
+
 def fully_vaccinated(t: Tables) -> DataFrame:
     """Patients whose dose count equals the required doses, matching sessions by date only.
 
     Each dose counts once per session held anywhere that day. Sessions are first counted
-    per (date, required doses), so the date-only match never forms dose x session pairs.
+    per (date, required doses), so the date-only match never forms dose x session pairs. These
+    counts are a few for each campaign day; they are sent to the doses, as doses dealt out by
+    day would put a whole day into one task.
     """
+    t = _dealt_by_patient(t)
     req = facts.sessions(t).join(t.batch.select("batch_id", "type_id"), "batch_id", "inner").join(
         t.vaccine_type.select("type_id", F.col("doses").alias("required")), "type_id", "inner"
     )
     per_day = req.groupBy("session_date", "required").agg(F.count(F.lit(1)).alias("_sessions"))
-    att = facts.attendance_rows(t).groupBy("patient_id", "session_date").agg(F.count(F.lit(1)).alias("_doses"))
-    n = att.join(per_day, "session_date", "inner").groupBy("patient_id", "required").agg(
-        F.sum(F.col("_doses") * F.col("_sessions")).alias("vaccination_status")
+    n = facts.attendance_rows(t).join(F.broadcast(per_day), "session_date", "inner").groupBy("patient_id", "required").agg(
+        F.sum("_sessions").alias("vaccination_status")
     )
     return _complete(t, n)
 
 
 def fully_vaccinated_by_session(t: Tables) -> DataFrame:
     """Patients whose dose count equals the required doses, each dose matched to its own session."""
+    t = _dealt_by_patient(t)
     d = facts.dose_facts(t).where(F.col("doses_required").isNotNull())
     n = d.groupBy("patient_id", F.col("doses_required").alias("required")).agg(
         F.count(F.lit(1)).alias("vaccination_status")
