@@ -103,7 +103,8 @@ def top_symptoms_by_gender(t: Tables, k: int = 3, genders: Sequence[str] = ("F",
 def critical_case_doses(t: Tables, after: dt.date | str = "2021-05-10") -> DataFrame:
     """Every dose (with a known batch) of patients with a critical diagnosis after ``after``."""
     cases = facts.critical_diagnoses(t, distinct=False).where(F.col("diagnosed_on") > as_date(after)).select("patient_id").distinct()
-    return facts.typed_doses(t).join(cases, "patient_id", "left_semi").select(
+    theirs = t.attendance.join(cases, "patient_id", "left_semi")  # first, so that other people's doses are not sorted out and joined
+    return facts.typed_doses(t.replace(attendance=theirs)).select(
         "patient_id", "batch_id", "type_id", "session_date", "station"
     )
 

@@ -50,6 +50,13 @@ def test_doses_are_dealt_out_by_patient_in_parts_of_bounded_size(t, shuffled_joi
     assert coverage._dealt_by_patient(t, rows=1).attendance.rdd.getNumPartitions() >= 5
 
 
+def test_only_doses_of_critical_cases_are_compared(t, shuffled_joins):
+    found = safety.critical_case_doses(t)
+    steps = plan(found)
+    assert steps.index("HashAggregate") < steps.index("LeftSemi")
+    assert sorted(r["session_date"] for r in found.collect()) == [DAY, dt.date(2021, 6, 11)]
+
+
 class State:
     """Stands for the state that Spark keeps for one batch."""
 
