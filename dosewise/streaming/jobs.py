@@ -20,6 +20,7 @@ still count, so state is kept for every key.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -173,19 +174,27 @@ LEG_OUT = "batch_id string, to_station string, arrived_on date, legs bigint"
 
 
 def _latest_legs(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps, per batch, the distinct legs with the latest arrival date; legs without one don't count."""
-    kept = pd.DataFrame(dict(zip(LEG_COLS, state.get)) if state.exists else {}, columns=LEG_COLS, dtype=object)
+    """Keeps, per batch, the distinct legs with the latest arrival date; legs without one don't count.
+
+    Most batches have a few legs only, for which plain values are many times faster than operations on frames.
+    """
+    latest, legs = None, set()
+    if state.exists:
+        to_station, from_station, latest, departed_on = state.get
+        legs = set(zip(to_station, from_station, departed_on))
     for frame in frames:
-        legs = pd.concat([kept, frame.loc[frame["arrived_on"].notna(), LEG_COLS].astype(object)])
-        kept = legs[legs["arrived_on"] == legs["arrived_on"].max()].drop_duplicates()
-    if kept.empty:
+        for to, origin, arrived, departed in zip(*(frame[c].tolist() for c in LEG_COLS)):
+            if arrived is None or (latest is not None and arrived < latest):
+                continue
+            if arrived != latest:
+                latest, legs = arrived, set()
+            legs.add((to, origin, departed))
+    if not legs:
         return
-    kept = kept.astype(object).where(kept.notna(), None)
-    state.update((
-        kept["to_station"].tolist(), kept["from_station"].tolist(), kept["arrived_on"].iloc[0], kept["departed_on"].tolist(),
-    ))
-    places = kept.groupby(["to_station", "arrived_on"], dropna=False).size().reset_index(name="legs")
-    yield places.assign(batch_id=key[0])[["batch_id", "to_station", "arrived_on", "legs"]]
+    to_station, from_station, departed_on = map(list, zip(*legs))
+    state.update((to_station, from_station, latest, departed_on))
+    places = Counter(to_station)
+    yield pd.DataFrame({"batch_id": key[0], "to_station": list(places), "arrived_on": latest, "legs": list(places.values())})
 
 
 def batch_location_updates(transport: DataFrame) -> DataFrame:

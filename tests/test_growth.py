@@ -64,3 +64,15 @@ class State:
 
     def update(self, value):
         self.exists, self.get = True, value
+
+
+def test_latest_legs_of_many_batches_take_little_time():
+    legs = pd.DataFrame({"to_station": ["s", "s", "r", None], "from_station": ["a", None, "a", "a"], "arrived_on": [DAY, DAY, dt.date(2021, 1, 1), None],
+                         "departed_on": [None, DAY, DAY, DAY]}, dtype=object)
+    begun = time.process_time()
+    for i in range(2000):
+        state = State()
+        for _ in range(2):
+            [found] = streaming._latest_legs((f"b{i}",), iter([legs]), state)
+    assert time.process_time() - begun < 8
+    assert found.values.tolist() == [["b1999", "s", DAY, 2]]
