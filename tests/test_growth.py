@@ -43,6 +43,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_validated_rows_are_not_shuffled_again(t):
+    tagged = loading.validate_table("patient", t.patient, {})
+    assert "hashpartitioning" not in plan(tagged)
+    assert {(r["name"], r["_rule"]) for r in tagged.collect()} == {
+        ("A", None), ("B", None), ("C", "primary key"), ("D", "primary key"), ("E", "not null")}
+
+
 def test_doses_are_dealt_out_by_patient_in_parts_of_bounded_size(t, shuffled_joins):
     found = coverage.fully_vaccinated(t)
     assert "hashpartitioning(session_date" not in plan(found).split("BroadcastExchange")[0]
