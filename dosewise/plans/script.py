@@ -22,7 +22,7 @@ from dosewise.plans.declared import declare_tables
 from dosewise.plans.loading import load_tables
 from dosewise.sources import with_row_index, write_version
 
-# The sample queries in Spark SQL, over temp views named like the tables.
+# The sample queries in Spark SQL, over temp views named like the tables. Rows of the views don't repeat.
 SAMPLE_QUERIES: dict[str, str] = {
     "staff_on_duty": """
         SELECT DISTINCT s.staff_id, s.name, s.phone, s.role, s.vaccination_status, s.station
@@ -31,16 +31,16 @@ SAMPLE_QUERIES: dict[str, str] = {
         WHERE v.session_date = :day AND h.weekday = date_format(:day, 'EEEE')""",
     "staff_by_weekday": """
         SELECT s.staff_id, s.name, s.phone, s.vaccination_status, s.station
-        FROM (SELECT DISTINCT * FROM staff) s JOIN (SELECT DISTINCT * FROM shift) h ON h.staff_id = s.staff_id
+        FROM staff s JOIN shift h ON h.staff_id = s.staff_id
         WHERE h.weekday = :weekday AND s.role = :role""",
     "batches_in_place": """
-        WITH legs AS (SELECT DISTINCT * FROM transport),
+        WITH legs AS (SELECT * FROM transport),
              last AS (SELECT batch_id, max(arrived_on) AS arrived_on FROM legs GROUP BY batch_id)
         SELECT l.batch_id, b.station, l.to_station
         FROM legs l JOIN last USING (batch_id, arrived_on) JOIN batch b ON b.batch_id = l.batch_id
         WHERE b.station = l.to_station""",
     "batches_misplaced": """
-        WITH legs AS (SELECT DISTINCT * FROM transport),
+        WITH legs AS (SELECT * FROM transport),
              last AS (SELECT batch_id, max(arrived_on) AS arrived_on FROM legs GROUP BY batch_id)
         SELECT l.batch_id, b.station, l.to_station, s.phone
         FROM legs l JOIN last USING (batch_id, arrived_on) JOIN batch b ON b.batch_id = l.batch_id
@@ -59,8 +59,8 @@ SAMPLE_QUERIES: dict[str, str] = {
           SELECT dx.patient_id FROM dx JOIN symptom y ON y.symptom = dx.symptom
           WHERE y.criticality = 1 AND dx.diagnosed_on > :after)""",
     "stock_by_station_type": """
-        WITH sess AS (SELECT DISTINCT * FROM vaccination),
-             att AS (SELECT session_date, station, count(*) AS n FROM (SELECT DISTINCT * FROM attendance) GROUP BY 1, 2),
+        WITH sess AS (SELECT * FROM vaccination),
+             att AS (SELECT session_date, station, count(*) AS n FROM attendance GROUP BY 1, 2),
              used AS (SELECT s.station, s.batch_id, sum(a.n) AS given FROM att a JOIN sess s USING (session_date, station)
                       GROUP BY s.station, s.batch_id)
         SELECT station, type_id, CAST(sum(doses_left) AS BIGINT) AS doses_left FROM (
@@ -71,7 +71,7 @@ SAMPLE_QUERIES: dict[str, str] = {
     "stock_by_station": """
         SELECT station, CAST(sum(doses_left) AS BIGINT) AS doses_left FROM stock_by_station_type GROUP BY station""",
     "symptom_frequency": """
-        WITH sess AS (SELECT DISTINCT * FROM vaccination),
+        WITH sess AS (SELECT * FROM vaccination),
              typed AS (SELECT b.type_id, a.patient_id, min(a.session_date) AS first_dose
                        FROM attendance a JOIN sess s USING (session_date, station) JOIN batch b ON b.batch_id = s.batch_id
                        WHERE b.type_id IN (SELECT type_id FROM vaccine_type) GROUP BY b.type_id, a.patient_id),
@@ -94,29 +94,30 @@ SAMPLE_QUERIES: dict[str, str] = {
 FULLY_VACCINATED_VIEW = """
     CREATE OR REPLACE TEMP VIEW fully_vaccinated AS
     WITH req AS (SELECT s.session_date, t.doses AS required, count(*) AS sessions
-                 FROM (SELECT DISTINCT * FROM vaccination) s JOIN batch b ON b.batch_id = s.batch_id
+                 FROM vaccination s JOIN batch b ON b.batch_id = s.batch_id
                  JOIN vaccine_type t ON t.type_id = b.type_id GROUP BY s.session_date, t.doses),
-         n AS (SELECT a.patient_id, r.required, sum(a.n * r.sessions) AS vaccination_status
-               FROM (SELECT patient_id, session_date, count(*) AS n FROM (SELECT DISTINCT * FROM attendance)
-                     GROUP BY patient_id, session_date) a
-               JOIN req r USING (session_date) GROUP BY a.patient_id, r.required)
+         n AS (SELECT /*+ BROADCAST(req) */ patient_id, required, sum(sessions) AS vaccination_status
+               FROM attendance JOIN req USING (session_date) GROUP BY patient_id, required)
     SELECT p.patient_id, p.name, p.birthday, p.gender, CAST(n.vaccination_status AS BIGINT) AS vaccination_status
-    FROM (SELECT DISTINCT * FROM patient) p JOIN n USING (patient_id) WHERE n.vaccination_status = n.required"""
+    FROM patient p JOIN n USING (patient_id) WHERE n.vaccination_status = n.required"""
 
 SAMPLE_ARGS = {"day": dt.date(2021, 5, 10), "weekday": "Wednesday", "role": "doctor", "after": dt.date(2021, 5, 10)}
 
 
-def register_views(t: Tables) -> None:
-    """Names every table so that SQL reaches it without a database (temp views of the session)."""
+def register_views(t: Tables, loaded: bool = False) -> None:
+    """Names every table so that SQL reaches it without a database (temp views of the session).
+
+    Repeated rows count once. ``loaded`` tells that the tables come from a load, which has removed them.
+    """
     for name in TABLE_NAMES:
-        t[name].createOrReplaceTempView(name)
+        (t[name] if loaded else t[name].distinct()).createOrReplaceTempView(name)
 
 
-def run_sample_queries(t: Tables, args: dict | None = None) -> dict[str, DataFrame]:
-    """Names the tables, creates the view and returns each sample query's result."""
+def run_sample_queries(t: Tables, args: dict | None = None, loaded: bool = False) -> dict[str, DataFrame]:
+    """Names the tables, creates the view and returns each sample query's result; see :func:`register_views`."""
     spark = t.spark
     args = {**SAMPLE_ARGS, **(args or {})}
-    register_views(t)
+    register_views(t, loaded)
     spark.sql(FULLY_VACCINATED_VIEW)
     out: dict[str, DataFrame] = {}
     for name, sql in SAMPLE_QUERIES.items():
@@ -181,5 +182,5 @@ def run_sql_script(t: Tables, out_dir: str) -> DataFrame:
     Returns one row per stored result with its row count, read back from storage.
     """
     load_tables(t, f"{out_dir}/store")
-    results = run_sample_queries(declare_tables(t.spark, f"{out_dir}/store"))
+    results = run_sample_queries(declare_tables(t.spark, f"{out_dir}/store"), loaded=True)
     return row_counts({name: write_version(df, f"{out_dir}/{name}") for name, df in results.items()}, "query")

@@ -50,6 +50,15 @@ def test_validated_rows_are_not_shuffled_again(t):
         ("A", None), ("B", None), ("C", "primary key"), ("D", "primary key"), ("E", "not null")}
 
 
+def test_sample_queries_do_not_look_for_repeats_in_loaded_tables(t, shuffled_joins):
+    unique = t.replace(**{name: t[name].distinct().localCheckpoint() for name in ("attendance", "patient")})
+    found = script.run_sample_queries(unique, loaded=True)
+    for name in ("stock_by_station_type", "stock_by_station", "fully_vaccinated"):
+        keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan(found[name]))
+        assert keys and not any("session_date" in k and "patient_id" in k for k in keys)
+    assert [r["patient_id"] for r in found["fully_vaccinated"].collect()] == ["p1"]
+
+
 def test_doses_are_dealt_out_by_patient_in_parts_of_bounded_size(t, shuffled_joins):
     found = coverage.fully_vaccinated(t)
     assert "hashpartitioning(session_date" not in plan(found).split("BroadcastExchange")[0]
