@@ -50,6 +50,11 @@ def test_validated_rows_are_not_shuffled_again(t):
         ("A", None), ("B", None), ("C", "primary key"), ("D", "primary key"), ("E", "not null")}
 
 
+def test_row_index_is_read_from_compressed_files(spark):
+    rows = with_row_index(spark.range(1000, numPartitions=7).selectExpr("id AS v"), order_by=["v"])
+    assert rows.inputFiles() and all(r["index"] == r["v"] for r in rows.collect())
+
+
 def test_sample_queries_do_not_look_for_repeats_in_loaded_tables(t, shuffled_joins):
     unique = t.replace(**{name: t[name].distinct().localCheckpoint() for name in ("attendance", "patient")})
     found = script.run_sample_queries(unique, loaded=True)
