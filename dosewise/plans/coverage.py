@@ -188,7 +188,7 @@ def patients_without_doses(t: Tables) -> DataFrame:
     )
 
 
-def _dealt_by_patient(t: Tables, rows: int = 1_000_000) -> Tables:
+def _dealt_by_patient(t: Tables, rows: int = 250_000) -> Tables:
     """Deals patients and their doses out by patient, once for all steps that follow.
 
     The number of partitions grows with the tables, so a task gets about ``rows`` rows whatever their size.
