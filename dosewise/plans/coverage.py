@@ -188,13 +188,14 @@ def patients_without_doses(t: Tables) -> DataFrame:
     )
 
 
-def _dealt_by_patient(t: Tables, rows: int = 250_000) -> Tables:
-    """Deals patients and their doses out by patient, once for all steps that follow.
+def parts_for(*tables: DataFrame, rows: int = 250_000) -> int:
+    """Partitions for tables that are dealt out alike: a task gets about ``rows`` rows whatever their size."""
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-max(table.count() for table in tables) // rows))
 
-    The number of partitions grows with the tables, so a task gets about ``rows`` rows whatever their size.
-    """
-    most = max(t.attendance.count(), t.patient.count())
-    parts = max(t.spark.sparkContext.defaultParallelism, -(-most // rows))
+
+def _dealt_by_patient(t: Tables, rows: int = 250_000) -> Tables:
+    """Deals patients and their doses out by patient, once for all steps that follow."""
+    parts = parts_for(t.attendance, t.patient, rows=rows)
     dealt = lambda df: df.where(F.col("patient_id").isNotNull()).repartition(parts, "patient_id")
     return t.replace(attendance=dealt(t.attendance), patient=dealt(t.patient))
 

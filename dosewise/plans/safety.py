@@ -20,7 +20,7 @@ from dosewise.catalog import Tables
 from dosewise.functions import as_date, frequency_band, ratio
 from dosewise.operators import as_of_latest, top_k_per_group, unique_attribute
 from dosewise.plans import facts
-from dosewise.plans.coverage import patient_age_groups
+from dosewise.plans.coverage import parts_for, patient_age_groups
 
 BAND_TYPES: tuple[str, ...] = ("V01", "V02", "V03")
 
@@ -84,9 +84,13 @@ def symptom_bands(t: Tables, types: Sequence[str] = BAND_TYPES) -> DataFrame:
 
 
 def patient_symptoms(t: Tables) -> DataFrame:
-    """Each valid diagnosis of a known patient with the patient's gender and birthday."""
-    dx = facts.valid_diagnoses(t)
-    people = t.patient.select("patient_id", "gender", "birthday").distinct()
+    """Each valid diagnosis of a known patient with the patient's gender and birthday.
+
+    Both tables are dealt out by patient once, for the removal of repeats as well as for the join.
+    """
+    parts = parts_for(t.diagnosis, t.patient)
+    dx = facts.valid_diagnoses(t, distinct=False).repartition(parts, "patient_id").distinct()
+    people = t.patient.select("patient_id", "gender", "birthday").where(F.col("patient_id").isNotNull()).repartition(parts, "patient_id").distinct()
     return dx.join(people, "patient_id", "inner").select(
         "patient_id", "gender", "birthday", "symptom", "diagnosed_on"
     ).distinct()

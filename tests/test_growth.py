@@ -8,10 +8,12 @@ import time
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dosewise.catalog import RAW_SCHEMAS, TABLE_NAMES, Tables
-from dosewise.plans import coverage, loading, safety, script
-from dosewise.sources import with_row_index
+from dosewise.operators import split_by_hash
+from dosewise.plans import coverage, erasure, loading, safety, script
+from dosewise.sources import stored_rows, with_row_index
 from dosewise.streaming import jobs as streaming
 
 DAY = dt.date(2021, 5, 11)
@@ -50,6 +52,42 @@ def test_validated_rows_are_not_shuffled_again(t):
         ("A", None), ("B", None), ("C", "primary key"), ("D", "primary key"), ("E", "not null")}
 
 
+def test_only_rows_that_share_a_key_are_stored_before_a_load_writes(spark, monkeypatch):
+    people = spark.range(1000).selectExpr("concat('p', id % 998) AS patient_id", "'A' AS name", "DATE'1990-01-01' AS birthday", "if(id = 999, 'M', 'F') AS gender")
+    people, held = stored_rows(people), []
+
+    def recorded(df):
+        held.append(stored_rows(df))
+        return held[-1]
+
+    monkeypatch.setattr(loading, "stored_rows", recorded)
+    tagged = loading.validate_table("patient", people, {})
+    assert sum(df.count() for df in held) <= 6  # p0 has a repeated row, p1 two different ones
+    assert tagged.count() == 999 and sorted(r["patient_id"] for r in tagged.where("_rule IS NOT NULL").collect()) == ["p1", "p1"]
+
+
+def test_rows_are_split_by_hash_without_a_shuffle(spark, shuffled_joins):
+    hashes = stored_rows(spark.range(0, 100, 7).selectExpr("xxhash64(id) AS _hash"))
+    alike, others = split_by_hash(spark.range(100), F.xxhash64("id"), hashes)
+    assert "hashpartitioning" not in plan(alike) + plan(others)
+    assert [r["id"] for r in alike.collect()] == list(range(0, 100, 7)) and others.count() == 85
+
+
+def test_rows_left_are_numbered_without_a_sort(spark):
+    rows = spark.range(5000).selectExpr("id AS index", "id AS was")
+    gone = "was % 7 = 0 OR was BETWEEN 1000 AND 2100"
+    left = erasure._renumbered(rows.where(f"NOT ({gone})"), rows.where(gone).select("index"), 4999)
+    assert "rangepartitioning" not in plan(left)
+    found = sorted(tuple(r) for r in left.collect())
+    assert found == list(enumerate(i for i in range(5000) if i % 7 and not 1000 <= i <= 2100))
+
+
+def test_symptoms_and_patients_are_shuffled_once(t, shuffled_joins):
+    found = safety.patient_symptoms(t)
+    assert plan(found).count("Exchange hashpartitioning") == 2
+    assert sorted(r["patient_id"] for r in found.collect()) == ["p1", "p2"]
+
+
 def test_row_index_is_read_from_compressed_files(spark):
     rows = with_row_index(spark.range(1000, numPartitions=7).selectExpr("id AS v"), order_by=["v"])
     assert rows.inputFiles() and all(r["index"] == r["v"] for r in rows.collect())
