@@ -100,8 +100,10 @@ def apply_export(spark: SparkSession, store: str, export: Mapping[str, DataFrame
     reports = []
     for name, rows in export.items():
         stored = stored_rows(spark, store, name)
-        stored = rows.where("false") if stored is None else stored
-        compared = compared_with_export(stored, rows, PRIMARY_KEYS[name])
+        if stored is None:  # nothing to compare with, so no row is shuffled
+            compared = rows.withColumns({"state": F.lit("current"), "change": F.lit("inserted")})
+        else:
+            compared = compared_with_export(stored, rows, PRIMARY_KEYS[name])
         applied = write_version(compared.sortWithinPartitions("state"), f"{store}/{name}")  # readers skip the other state's row groups
         current, change = F.col("state") == "current", F.col("change")
         reports.append(applied.agg(

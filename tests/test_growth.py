@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from dosewise.catalog import RAW_SCHEMAS, TABLE_NAMES, Tables
 from dosewise.operators import split_by_hash
-from dosewise.plans import coverage, erasure, loading, safety, script
-from dosewise.sources import stored_rows, with_row_index
+from dosewise.plans import coverage, erasure, loading, records, safety, script
+from dosewise.sources import new_run_dir, stored_rows, with_row_index
 from dosewise.streaming import jobs as streaming
 
 DAY = dt.date(2021, 5, 11)
@@ -82,6 +82,13 @@ def test_rows_left_are_numbered_without_a_sort(spark):
     assert found == list(enumerate(i for i in range(5000) if i % 7 and not 1000 <= i <= 2100))
 
 
+def test_first_export_is_stored_without_a_shuffle(t, spark, shuffled_joins, monkeypatch):
+    plans, write = [], records.write_version
+    monkeypatch.setattr(records, "write_version", lambda df, path: plans.append(plan(df)) or write(df, path))
+    report = records.apply_export(spark, new_run_dir(spark, "export-test"), {"vaccination": t.vaccination})
+    assert "Exchange" not in plans[0] and report.first()[1:] == (0, 2, 0, 0, 0, 2)
+
+
 def test_symptoms_and_patients_are_shuffled_once(t, shuffled_joins):
     found = safety.patient_symptoms(t)
     assert plan(found).count("Exchange hashpartitioning") == 2
