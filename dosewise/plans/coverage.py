@@ -64,25 +64,31 @@ def dose_pairs(t: Tables) -> DataFrame:
     )
 
 
-def patient_dose_counts(t: Tables, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Patients with their age band and the number of dates in each of their dose pairs."""
+def patient_dose_counts(t: Tables, as_of: dt.date | str = AS_OF, groups: DataFrame | None = None) -> DataFrame:
+    """Patients with their age band and the number of dates in each of their dose pairs.
+
+    ``groups`` are the stored rows of :func:`patient_age_groups` for the same day, if there are any.
+    """
     pairs = dose_pairs(t).select("patient_id", count_non_null("date1", "date2").alias("dose_count"))
-    return patient_age_groups(t, as_of).join(pairs, "patient_id", "inner").select(
+    return (patient_age_groups(t, as_of) if groups is None else groups).join(pairs, "patient_id", "inner").select(
         "patient_id", "name", "birthday", "gender", "age_group", F.col("dose_count").cast("int")
     )
 
 
-def coverage_by_age(t: Tables, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Percent of each age band's dose-pair rows with 0, 1 or 2 dose dates; one column per band."""
-    rows = patient_dose_counts(t, as_of).where(F.col("age_group").isNotNull())
+def coverage_by_age(t: Tables, as_of: dt.date | str = AS_OF, counts: DataFrame | None = None) -> DataFrame:
+    """Percent of each age band's dose-pair rows with 0, 1 or 2 dose dates; one column per band.
+
+    ``counts`` are the stored rows of :func:`patient_dose_counts` for the same day, if there are any.
+    """
+    rows = (patient_dose_counts(t, as_of) if counts is None else counts).where(F.col("age_group").isNotNull())
     shares = share_of_group(rows, ["age_group"], ["dose_count"])
     wide = shares.groupBy("dose_count").pivot("age_group", list(AGE_GROUPS)).agg(F.first("percent"))
     return wide.select("dose_count", *[F.col(f"`{g}`") for g in AGE_GROUPS])
 
 
-def coverage_totals_by_age(t: Tables, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Column totals of the coverage table; each populated band totals 100, an empty one 0."""
-    wide = coverage_by_age(t, as_of)
+def coverage_totals_by_age(t: Tables, as_of: dt.date | str = AS_OF, counts: DataFrame | None = None) -> DataFrame:
+    """Column totals of the coverage table; each populated band totals 100, an empty one 0. See :func:`coverage_by_age`."""
+    wide = coverage_by_age(t, as_of, counts)
     sums = wide.agg(*[F.coalesce(F.sum(F.col(f"`{g}`")), F.lit(0.0)).alias(g) for g in AGE_GROUPS])
     stacked = sums.select(F.explode(F.array(*[
         F.struct(F.lit(g).alias("age_group"), F.col(f"`{g}`").cast("double").alias("total")) for g in AGE_GROUPS

@@ -146,9 +146,12 @@ def session_utilization(t: Tables) -> DataFrame:
     return s.select("session_date", "station", "attendees", "amount", util.alias("utilization"))
 
 
-def reserve_estimate(t: Tables) -> DataFrame:
-    """Mean session utilization plus one sample standard deviation, sessions weighted equally."""
-    u = session_utilization(t).where(F.col("utilization").isNotNull())
+def reserve_estimate(t: Tables, sessions: DataFrame | None = None) -> DataFrame:
+    """Mean session utilization plus one sample standard deviation, sessions weighted equally.
+
+    ``sessions`` are the stored rows of :func:`session_utilization`, if there are any.
+    """
+    u = (session_utilization(t) if sessions is None else sessions).where(F.col("utilization").isNotNull())
     agg = u.agg(F.avg("utilization").alias("mean"), F.stddev_samp("utilization").alias("stddev"))
     return agg.select("mean", "stddev", (F.col("mean") + F.col("stddev")).alias("estimate"))
 

@@ -87,7 +87,11 @@ def patient_symptoms(t: Tables) -> DataFrame:
     """Each valid diagnosis of a known patient with the patient's gender and birthday.
 
     Both tables are dealt out by patient once, for the removal of repeats as well as for the join.
+
+    If the bundle holds the stored table ``patient_symptoms``, its rows are read instead.
     """
+    if "patient_symptoms" in t:
+        return t["patient_symptoms"].select("patient_id", "gender", "birthday", "symptom", "diagnosed_on")
     parts = parts_for(t.diagnosis, t.patient)
     dx = facts.valid_diagnoses(t, distinct=False).repartition(parts, "patient_id").distinct()
     people = t.patient.select("patient_id", "gender", "birthday").where(F.col("patient_id").isNotNull()).repartition(parts, "patient_id").distinct()

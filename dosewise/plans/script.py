@@ -151,28 +151,29 @@ def run_analysis_script(t: Tables, out_dir: str, worker: str | None = None,
                         as_of: dt.date | str = "2021-06-01") -> DataFrame:
     """Writes the two derived tables and every report of the analysis run under ``out_dir``.
 
-    All reports are computed from the same table DataFrames (one file listing per table).
+    All reports are computed from the same table DataFrames (one file listing per table). Those that build
+    on another output read its stored rows.
     Returns one row per written output with its row count, read back from storage.
     """
     written = refresh_derived_tables(t, out_dir)
-    t = t.replace(patient_vaccine_info=written["patient_vaccine_info"])
+    t = t.replace(**written)
     reports = {
-        "top_symptoms_by_gender": safety.top_symptoms_by_gender(t),
-        "patient_age_groups": coverage.patient_age_groups(t, as_of),
-        "patient_dose_counts": coverage.patient_dose_counts(t, as_of),
-        "coverage_by_age": coverage.coverage_by_age(t, as_of),
-        "coverage_totals_by_age": coverage.coverage_totals_by_age(t, as_of),
-        "symptom_bands": safety.symptom_bands(t),
-        "session_utilization": logistics.session_utilization(t),
-        "reserve_estimate": logistics.reserve_estimate(t),
-        "cumulative_vaccinated": coverage.cumulative_vaccinated(t),
-        "cumulative_two_doses": coverage.cumulative_two_doses(t),
-        "uptake_timeline": coverage.uptake_timeline(t),
+        "top_symptoms_by_gender": lambda: safety.top_symptoms_by_gender(t),
+        "patient_age_groups": lambda: coverage.patient_age_groups(t, as_of),
+        "patient_dose_counts": lambda: coverage.patient_dose_counts(t, as_of, written["patient_age_groups"]),
+        "coverage_by_age": lambda: coverage.coverage_by_age(t, as_of, written["patient_dose_counts"]),
+        "coverage_totals_by_age": lambda: coverage.coverage_totals_by_age(t, as_of, written["patient_dose_counts"]),
+        "symptom_bands": lambda: safety.symptom_bands(t),
+        "session_utilization": lambda: logistics.session_utilization(t),
+        "reserve_estimate": lambda: logistics.reserve_estimate(t, written["session_utilization"]),
+        "cumulative_vaccinated": lambda: coverage.cumulative_vaccinated(t),
+        "cumulative_two_doses": lambda: coverage.cumulative_two_doses(t),
+        "uptake_timeline": lambda: coverage.uptake_timeline(t),
     }
     if worker is not None:
-        reports["trace_contacts"] = staffing.trace_contacts(t, worker)
-    for name, df in reports.items():
-        written[name] = write_version(df, f"{out_dir}/{name}")
+        reports["trace_contacts"] = lambda: staffing.trace_contacts(t, worker)
+    for name, report in reports.items():
+        written[name] = write_version(report(), f"{out_dir}/{name}")
     return row_counts(written, "output")
 
 

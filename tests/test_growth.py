@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dosewise.catalog import RAW_SCHEMAS, TABLE_NAMES, Tables
 from dosewise.operators import split_by_hash
-from dosewise.plans import coverage, erasure, loading, records, safety, script
+from dosewise.plans import coverage, erasure, loading, logistics, records, safety, script
 from dosewise.sources import new_run_dir, stored_rows, with_row_index
 from dosewise.streaming import jobs as streaming
 
@@ -95,6 +95,16 @@ def test_symptoms_and_patients_are_shuffled_once(t, shuffled_joins):
     assert sorted(r["patient_id"] for r in found.collect()) == ["p1", "p2"]
 
 
+def test_analysis_reports_read_stored_outputs(t, spark, monkeypatch):
+    calls = []
+    for module, name in ((coverage, "patient_age_groups"), (coverage, "patient_dose_counts"), (logistics, "session_utilization")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, name=name, step=step: calls.append(name) or step(*args))
+    found = {r["output"]: r["rows"] for r in script.run_analysis_script(t, new_run_dir(spark, "analysis-test")).collect()}
+    assert sorted(calls) == ["patient_age_groups", "patient_dose_counts", "session_utilization"]
+    assert (found["patient_symptoms"], found["patient_age_groups"], found["coverage_totals_by_age"]) == (2, 5, 5)
+
+
 def test_row_index_is_read_from_compressed_files(spark):
     rows = with_row_index(spark.range(1000, numPartitions=7).selectExpr("id AS v"), order_by=["v"])
     assert rows.inputFiles() and all(r["index"] == r["v"] for r in rows.collect())
