@@ -36,6 +36,7 @@ VALUES = 128  # MinHash values of a signature
 DEPTHS = (1, 4, 16)  # values that the members of a region share
 SMALL = 2048  # members up to which a region isn't divided further
 BUCKETS = 1024
+LONGS = 24  # of both sketches in bits
 MOST_DIFFERENT = 45  # values in which similar documents differ at most; 18 are expected
 
 _rng = np.random.default_rng(20210105)
@@ -96,9 +97,13 @@ def _members(active: DataFrame, reps: DataFrame, depth: int) -> DataFrame:
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Neither the sizes nor the signatures of two sets rule out that they are similar."""
-    n_a, n_b, bits_a, bits_b = (F.col(f"{side}.{name}") for name in ("n", "bits") for side in (a, b))
-    apart = [F.get(bits_a, i).bitwiseXOR(F.get(bits_b, i)) for i in range(24)]
+    """Neither the sizes nor the signatures of two sets rule out that they are similar.
+
+    ``a`` and ``b`` are what the columns of each side begin with. Every long has its own column: Java
+    compiles the comparison only while it is short, and one of arrays ran ten times as long.
+    """
+    n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
+    apart = [F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}")) for i in range(LONGS)]
     values = sum((F.bit_count(reduce(Column.bitwiseOR, apart[g:8:2])) for g in (0, 1)), F.lit(0))
     shingles = sum(map(F.bit_count, apart[8:]), F.lit(0))
     close = (n_a * DEN >= n_b * NUM) & (n_b * DEN >= n_a * NUM)
@@ -139,9 +144,10 @@ def _open_members(members: DataFrame, components: DataFrame) -> tuple[DataFrame,
 
 
 def _with_sketches(rows: DataFrame, reps: DataFrame, name: str) -> DataFrame:
-    """Adds set size and signature bits of the document that a column names."""
+    """Adds set size and sketches of the document that a column names, as ``<name>_n`` and ``<name>_0`` to ``<name>_23``."""
     needed = small_enough(pin(rows.select(F.col(name).alias("rep")).distinct()))
-    held = reps.join(needed, "rep", "left_semi").select(F.col("rep").alias(name), F.struct("n", "bits").alias(f"of_{name}"))
+    bits = [F.get("bits", F.lit(i)).alias(f"{name}_{i}") for i in range(LONGS)]
+    held = reps.join(needed, "rep", "left_semi").select(F.col("rep").alias(name), F.col("n").alias(f"{name}_n"), *bits)
     return rows.join(held, name)
 
 
@@ -182,13 +188,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         named, regions = _open_members(members, components)
         apart = join_groups(named, regions, "region", "members").where("component != c.component")
         apart = pin(apart.select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct())
-        near = _with_sketches(_with_sketches(apart, reps, "a"), reps, "b").where(_may_link("of_a", "of_b"))
+        near = _with_sketches(_with_sketches(apart, reps, "a"), reps, "b").where(_may_link("a_", "b_"))
         links, components = _extended(links, components, _verified(near.select("a", "b"), docs))
         named, regions = _open_members(members, components)
         small = regions if depth == DEPTHS[-1] else regions.where(F.col("members") <= SMALL)
         left = pin(_with_sketches(named.join(small.select("region"), "region", "left_semi").select("region", "rep", "component"), reps, "rep"))
         other = (F.col("a.region") == F.col("b.region")) & (F.col("a.rep") < F.col("b.rep")) & (F.col("a.component") != F.col("b.component"))
-        near = left.alias("a").join(left.alias("b"), other & _may_link("a.of_rep", "b.of_rep"))
+        near = left.alias("a").join(left.alias("b"), other & _may_link("a.rep_", "b.rep_"))
         links, components = _extended(links, components, _verified(near.select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")), docs))
         large = regions.where(F.col("members") > SMALL).select("region", "members")
         if large.isEmpty():

@@ -81,3 +81,28 @@ def test_signatures_estimate_the_similarity():
     hashes = rng.integers(0, 2**63, 3000).astype(np.uint64)
     a, b, c = lsh_forest.signatures([hashes[:2000], hashes[200:2200], hashes[2200:]])
     assert (a == b).mean() == pytest.approx(1800 / 2200, abs=0.1) and (a == c).mean() < 0.05
+
+
+def test_comparisons_are_short_enough_to_be_compiled(spark, monkeypatch):
+    """Java only interprets methods of more than 8000 bytes, which takes ten times as long."""
+    sizes, verified = [], lsh_forest._verified
+
+    def recorded(pairs, docs):
+        plan = pairs.where("a != b")._jdf.queryExecution()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        sizes.extend(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan.explainString(mode))))
+        return verified(pairs, docs)
+
+    monkeypatch.setattr(lsh_forest, "_verified", recorded)
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(120)]
+    texts = {i: " ".join(changed(rng, base, 2 + i)) for i in range(12)}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for k, v in zip(before, ("false", "-1")):
+            spark.conf.set(k, v)
+        assert found(spark, texts) == brute_force(texts)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sizes and max(sizes) <= 8000, sizes
