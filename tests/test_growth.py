@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from dosewise import operators
 from dosewise.catalog import RAW_SCHEMAS, TABLE_NAMES, Tables
-from dosewise.operators import split_by_hash
+from dosewise.operators import repeated_values, split_by_hash
 from dosewise.plans import coverage, erasure, loading, logistics, records, safety, script
 from dosewise.sources import new_run_dir, stored_rows, with_row_index
 from dosewise.streaming import jobs as streaming
@@ -66,6 +67,16 @@ def test_only_rows_that_share_a_key_are_stored_before_a_load_writes(spark, monke
     assert tagged.count() == 999 and sorted(r["patient_id"] for r in tagged.where("_rule IS NOT NULL").collect()) == ["p1", "p1"]
 
 
+def test_keys_are_dealt_out_in_bounded_parts_before_they_are_counted(t, spark, monkeypatch):
+    monkeypatch.setattr(operators, "COUNTED_VALUES", 2)
+    plans = []
+    monkeypatch.setattr(loading, "stored_rows", lambda df: plans.append(plan(df)) or stored_rows(df))
+    loading.validate_table("patient", stored_rows(t.patient), {})
+    assert "HashAggregate" not in plans[0].split("Exchange hashpartitioning(_hash")[1]
+    found = repeated_values(spark.range(20).selectExpr("if(id < 17, id, id % 3) AS v"))
+    assert found.rdd.getNumPartitions() == 11 and sorted(r["v"] for r in found.collect()) == [0, 1, 2]
+
+
 def test_rows_are_split_by_hash_without_a_shuffle(spark, shuffled_joins):
     hashes = stored_rows(spark.range(0, 100, 7).selectExpr("xxhash64(id) AS _hash"))
     alike, others = split_by_hash(spark.range(100), F.xxhash64("id"), hashes)
