@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ COMMON = 0.02  # a term in this share of toxic documents is taken in any case
 LEAST_SHARE = 0.95  # share of toxic ones among the documents with a term
 PREFIX_LENGTHS = (4, 5)
 CACHED_LENGTH = 100  # longer disguises rarely come back, so they are restored anew
+CACHED_WORDS = 200_000  # restored words that a Python worker remembers
+SLOTS = (1 << 19) - 1  # answers of the character model that it remembers; a prime, so that keys spread
 
 # Letters that digits and signs stand for in disguised words.
 STANDS_FOR = {
@@ -79,17 +82,27 @@ class CharacterModel:
             before = np.repeat(sums, np.diff(np.append(first, len(keys))))
             self.tables.insert(0, (keys, np.log(counts / before).astype(np.float32)))
             keys, counts = shorter, sums
-        self.after = lru_cache(200_000)(self._after)
+        self._forget()
 
     def __getstate__(self):
         return self.tables
 
     def __setstate__(self, tables):
         self.tables = tables
-        self.after = lru_cache(200_000)(self._after)
+        self._forget()
 
-    def _after(self, key: int) -> float:
+    def _forget(self) -> None:
+        """Empties the memory of answers: 16 bytes for each slot, which holds the latest key that falls in it."""
+        self.asked, self.answers = array("q", [-1]) * SLOTS, array("d", [0.0]) * SLOTS
+
+    def after(self, key: int) -> float:
         """Of the last letter in a key, given the others."""
+        slot = key % SLOTS
+        if self.asked[slot] != key:
+            self.asked[slot], self.answers[slot] = key, self._after(key)
+        return self.answers[slot]
+
+    def _after(self, key: int) -> float:
         for left_out in range(ORDER):
             keys, scores = self.tables[ORDER - 1 - left_out]
             wanted = key & ((1 << _BITS * (ORDER - left_out)) - 1)
@@ -116,11 +129,22 @@ class Decoder:
 
     def __init__(self, model: CharacterModel, name: str = ""):
         self.model, self.name = model, name or uuid4().hex
-        self.restore = lru_cache(200_000)(self._restore)
+        self.restored: dict[str, str] = {}
 
     def __reduce__(self):
         return _loaded, (self.model, self.name)
 
+    def restore(self, written: str) -> str:
+        """The likeliest text behind a disguise; those that come back are searched for once."""
+        text = self.restored.get(written)
+        if text is None:
+            text = self._restore(written)
+            if len(written) <= CACHED_LENGTH:
+                if len(self.restored) >= CACHED_WORDS:
+                    self.restored.clear()
+                self.restored[written] = written if text == written else text  # one string instead of two equal ones
+        return text
+
     def _restore(self, written: str) -> str:
         """Viterbi search over the lattice of letters that each character may stand for.
 
@@ -170,8 +194,7 @@ class Decoder:
                     disguised.add(word)
         disguised.update(found[0] for found in _SPACED.finditer(text))
         for word in disguised:
-            restored = self.restore(word) if len(word) <= CACHED_LENGTH else self._restore(word)
-            words.update(restored.split())
+            words.update(self.restore(word).split())
         return words
 
 

@@ -2,7 +2,9 @@
 
 import math
 import os
+import tracemalloc
 from collections import Counter
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -92,6 +94,19 @@ def test_disguises_of_any_length_and_letters_are_restored(decoder, text, word):
     assert word in decoder.words(text)
 
 
+def test_remembered_words_take_little_memory():
+    """A worker keeps many restored words, here letter strings made up for the test: some 100 bytes each at most."""
+    decoder = toxicity.Decoder(toxicity.CharacterModel(*toxicity.count_ngrams(["a good book", "a bad pool"])))
+    words = ["".join(letters) + "oo" for letters in islice(product("abdeglmnoprst", repeat=5), 0, None, 75)]
+    tracemalloc.start()
+    try:
+        restored = sum(len(decoder.restore(word)) > 0 for word in words)
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert restored == len(words) and held < 150 * len(words)
+
+
 def test_languages_of_held_out_documents(spark, root, odd):
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
     found = jobs.languages(spark, root).where("held_out").join(docs, "doc_id")
